@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from pathlib import Path
 
-from pomona.plans import feature_jobs, listing_jobs, prediction_jobs
+from pomona.plans import archive_jobs, feature_jobs, listing_jobs, prediction_jobs
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -52,6 +52,17 @@ JOBS: dict[str, Callable] = {
     "classification_metrics": prediction_jobs.classification_metrics,
     "per_class_metrics": prediction_jobs.per_class_metrics,
     "prediction_labels": prediction_jobs.prediction_labels,
+    # photo archive
+    "scan_image_extensions": archive_jobs.scan_image_extensions,
+    "archive_extension_counts": archive_jobs.archive_extension_counts,
+    "pairwise_hamming": archive_jobs.pairwise_hamming,
+    "hamming_eccentricity": archive_jobs.hamming_eccentricity,
+    "diverse_subset": archive_jobs.diverse_subset,
+    "pruning_summary": archive_jobs.pruning_summary,
+    "near_duplicate_pairs": archive_jobs.near_duplicate_pairs,
+    "near_duplicate_pairs_approx": archive_jobs.near_duplicate_pairs_approx,
+    "approx_distinct_hashes": archive_jobs.approx_distinct_hashes,
+    "prune_photo_archive": archive_jobs.prune_photo_archive,
 }
 
 

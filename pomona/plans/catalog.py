@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from pathlib import Path
 
-from pomona.plans import archive_jobs, feature_jobs, listing_jobs, prediction_jobs
+from pomona.plans import archive_jobs, feature_jobs, image_jobs, listing_jobs, prediction_jobs
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -63,6 +63,25 @@ JOBS: dict[str, Callable] = {
     "near_duplicate_pairs_approx": archive_jobs.near_duplicate_pairs_approx,
     "approx_distinct_hashes": archive_jobs.approx_distinct_hashes,
     "prune_photo_archive": archive_jobs.prune_photo_archive,
+    # decoded images
+    "image_dimensions": image_jobs.image_dimensions,
+    "filter_valid_images": image_jobs.filter_valid_images,
+    "load_images_rgb": image_jobs.load_images_rgb,
+    "resize_images_nearest": image_jobs.resize_images_nearest,
+    "resize_images_bicubic": image_jobs.resize_images_bicubic,
+    "flip_images": image_jobs.flip_images,
+    "rotate_images": image_jobs.rotate_images,
+    "adjust_brightness": image_jobs.adjust_brightness,
+    "normalize_pixels": image_jobs.normalize_pixels,
+    "color_histogram": image_jobs.color_histogram,
+    "channel_stats": image_jobs.channel_stats,
+    "gradient_texture": image_jobs.gradient_texture,
+    "handcrafted_features": image_jobs.handcrafted_features,
+    "perceptual_hash": image_jobs.perceptual_hash,
+    "embed_images": image_jobs.embed_images,
+    "featurize_images_to_parquet": image_jobs.featurize_images_to_parquet,
+    "augment_training_images": image_jobs.augment_training_images,
+    "dataset_counts": image_jobs.dataset_counts,
 }
 
 

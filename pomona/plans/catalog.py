@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from pathlib import Path
 
-from pomona.plans import archive_jobs, feature_jobs, image_jobs, listing_jobs, prediction_jobs
+from pomona.plans import (archive_jobs, feature_jobs, image_jobs, listing_jobs, model_jobs,
+                          prediction_jobs)
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -82,6 +83,20 @@ JOBS: dict[str, Callable] = {
     "featurize_images_to_parquet": image_jobs.featurize_images_to_parquet,
     "augment_training_images": image_jobs.augment_training_images,
     "dataset_counts": image_jobs.dataset_counts,
+    # PCA and classifiers
+    "standard_scale": model_jobs.standard_scale,
+    "pca_project": model_jobs.pca_project,
+    "explained_variance": model_jobs.explained_variance,
+    "cumulative_variance": model_jobs.cumulative_variance,
+    "components_for_threshold": model_jobs.components_for_threshold,
+    "pca_2d_points": model_jobs.pca_2d_points,
+    "similar_fruits_search": model_jobs.similar_fruits_search,
+    "random_forest": model_jobs.random_forest,
+    "logistic_regression": model_jobs.logistic_regression,
+    "decision_tree": model_jobs.decision_tree,
+    "top_feature_importances": model_jobs.top_feature_importances,
+    "classify_image_features": model_jobs.classify_image_features,
+    "predict_with_saved_model": model_jobs.predict_with_saved_model,
 }
 
 

@@ -11,7 +11,7 @@ from pomona.operators import images as img
 from pomona.operators.features import current_feature_rows
 from pomona.operators.listing import current_files, jpg_files
 from pomona.operators.versions import latest_per_key
-from pomona.session import new_work_dir
+from pomona.session import new_work_dir, reliable_checkpoint
 from pomona.sources.tables import (ENCODER_WEIGHTS, IMAGE_FEATURES, IMAGE_FILES, read_table)
 
 ENCODER_SIZE = 16
@@ -57,7 +57,7 @@ def filter_valid_images(spark: SparkSession, tables_dir: str,
                         rejects_path: str | None = None) -> DataFrame:
     """Validation before featurising; rejected rows are also written to their
     own table at ``rejects_path``."""
-    checked = validate_images(_listing(spark, tables_dir)).checkpoint()
+    checked = reliable_checkpoint(validate_images(_listing(spark, tables_dir)))
     rejects_path = rejects_path or new_work_dir(spark, "rejects")
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(rejects_path)
     return checked

@@ -64,3 +64,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df, eager: bool = True):
+    """``df.checkpoint()`` into the session's shared checkpoint folder.
+
+    Cuts the lineage of iterative plans so that a lost executor recomputes
+    from the written copy instead of from the first scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=eager)

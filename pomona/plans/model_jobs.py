@@ -34,7 +34,7 @@ def usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Exploration: fitted on all usable rows.
 
 def _scaled_all(spark, tables_dir, fit_on: str = "all"):
-    rows = ml.with_vector(usable_rows(spark, tables_dir))
+    rows = reliable_checkpoint(ml.with_vector(usable_rows(spark, tables_dir)))
     fit_rows = rows if fit_on == "all" else rows.where(F.col("split") == "train")
     scaler = ml.fit_scaler(fit_rows)
     return scaler.transform(rows)
@@ -46,7 +46,7 @@ def standard_scale(spark: SparkSession, tables_dir: str, fit_on: str = "all") ->
 
 
 def _pca_all(spark, tables_dir, k: int = COMPONENTS):
-    scaled = reliable_checkpoint(_scaled_all(spark, tables_dir))
+    scaled = _scaled_all(spark, tables_dir)
     model = ml.fit_pca(scaled, k)
     return scaled, model
 
@@ -104,9 +104,10 @@ class Reduced:
 
 def reduce_for_training(rows: DataFrame, k: int = COMPONENTS, use_pca: bool = True) -> Reduced:
     """Index labels over all rows, fit scaler (and PCA) on training rows, and
-    project every row. The projected table is checkpointed: the iterative
-    estimators read it many times."""
-    vecs = ml.with_vector(rows)
+    project every row. The input vectors are checkpointed once (three fits
+    read them) and so is the projected table, which the iterative estimators
+    read many times."""
+    vecs = reliable_checkpoint(ml.with_vector(rows))
     indexer = ml.label_indexer(vecs)
     indexed = indexer.transform(vecs)
     train = indexed.where(F.col("split") == "train")

@@ -92,7 +92,8 @@ class _Kernel:
     def __call__(self, batches):
         schema = to_arrow_schema(self.out_schema)
         for batch in batches:
-            cols = {name: batch.column(name).to_pylist() for name in self.keep + ["content"]}
+            cols = {name: batch.column(name).to_pylist()
+                    for name in dict.fromkeys(self.keep + ["content"])}
             decoded = [decode_image(c) for c in cols["content"]]
             if self.batch_fn is not None:
                 results = self.batch_fn(decoded, [{k: cols[k][i] for k in self.keep}
@@ -129,7 +130,7 @@ def map_images(files: DataFrame, fn, out_ddl: str, keep: list[str], batch_fn=Non
     flag, so that a failed newer version can still supersede an older one.
     """
     ship_library(files.sparkSession)
-    narrow = files.select(*keep, "content")
+    narrow = files.select(*keep, *([] if "content" in keep else ["content"]))
     keep_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                          for f in narrow.schema.fields if f.name in keep)
     ddl = ", ".join(x for x in (keep_ddl, out_ddl) if x)

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 from pomona.plans import (archive_jobs, feature_jobs, image_jobs, listing_jobs, model_jobs,
-                          prediction_jobs)
+                          prediction_jobs, stream_jobs)
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -97,6 +97,11 @@ JOBS: dict[str, Callable] = {
     "top_feature_importances": model_jobs.top_feature_importances,
     "classify_image_features": model_jobs.classify_image_features,
     "predict_with_saved_model": model_jobs.predict_with_saved_model,
+    # streams and merges
+    "stream_class_counts": stream_jobs.stream_class_counts,
+    "stream_quarantine_bad_files": stream_jobs.stream_quarantine_bad_files,
+    "stream_featurize_images": stream_jobs.stream_featurize_images,
+    "upsert_image_features": stream_jobs.upsert_image_features,
 }
 
 

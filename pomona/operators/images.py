@@ -281,6 +281,18 @@ class EncoderKernel:
         return results
 
 
+class CheckedEncoderKernel(EncoderKernel):
+    """``EncoderKernel`` that also reports why a row could not be scored:
+    outputs ``embedding`` and ``reason`` (NULL for decoded rows), so that
+    validation and embedding share one decode of the bytes."""
+
+    def __call__(self, decoded, rows):
+        scored = super().__call__(decoded, rows)
+        return [dict(r, reason=None) if r is not None
+                else {self.out_name: None, "reason": decoded[i][2]}
+                for i, r in enumerate(scored)]
+
+
 def encoder_matrix(weights: DataFrame) -> np.ndarray:
     """The encoder table (in_index, weights array) as an input x output matrix.
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 from pomona.plans import (archive_jobs, feature_jobs, image_jobs, listing_jobs, model_jobs,
-                          prediction_jobs, stream_jobs)
+                          prediction_jobs, report_jobs, stream_jobs)
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -102,6 +102,9 @@ JOBS: dict[str, Callable] = {
     "stream_quarantine_bad_files": stream_jobs.stream_quarantine_bad_files,
     "stream_featurize_images": stream_jobs.stream_featurize_images,
     "upsert_image_features": stream_jobs.upsert_image_features,
+    "write_run_report": report_jobs.write_run_report,
+    "images_to_run_report": report_jobs.images_to_run_report,
+    "handcrafted_forest_run": report_jobs.handcrafted_forest_run,
 }
 
 

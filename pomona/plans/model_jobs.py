@@ -100,6 +100,7 @@ class Reduced:
     table: DataFrame          # path, label, split, label_index, pca_vec
     indexer: object
     components: int
+    pca: object = None
 
 
 def reduce_for_training(rows: DataFrame, k: int = COMPONENTS, use_pca: bool = True) -> Reduced:
@@ -113,6 +114,7 @@ def reduce_for_training(rows: DataFrame, k: int = COMPONENTS, use_pca: bool = Tr
     train = indexed.where(F.col("split") == "train")
     scaler = ml.fit_scaler(train)
     scaled = scaler.transform(indexed)
+    pca = None
     if use_pca:
         pca = ml.fit_pca(scaler.transform(train), k)
         out = pca.transform(scaled)
@@ -121,7 +123,7 @@ def reduce_for_training(rows: DataFrame, k: int = COMPONENTS, use_pca: bool = Tr
         out = scaled.withColumn("pca_vec", F.col("scaled_vec"))
         components = 0
     table = reliable_checkpoint(out.select("path", "label", "split", "label_index", "pca_vec"))
-    return Reduced(table, indexer, components)
+    return Reduced(table, indexer, components, pca)
 
 
 def _train(red: Reduced) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 from pomona.plans import (archive_jobs, feature_jobs, image_jobs, listing_jobs, model_jobs,
-                          prediction_jobs, report_jobs, stream_jobs)
+                          prediction_jobs, report_jobs, storage_jobs, stream_jobs)
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -105,6 +105,9 @@ JOBS: dict[str, Callable] = {
     "write_run_report": report_jobs.write_run_report,
     "images_to_run_report": report_jobs.images_to_run_report,
     "handcrafted_forest_run": report_jobs.handcrafted_forest_run,
+    "approx_nearest_neighbours": feature_jobs.approx_nearest_neighbours,
+    "scan_with_fallback": storage_jobs.scan_with_fallback,
+    "storage_uri_round_trip": storage_jobs.storage_uri_round_trip,
 }
 
 

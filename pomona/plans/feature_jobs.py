@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.operators import features as feat
-from pomona.operators import sampling, similarity
+from pomona.operators import neighbours, sampling, similarity
 from pomona.operators.listing import scan_jpg_files
 from pomona.session import new_work_dir
 from pomona.sources.tables import (CLASS_INDEX, IMAGE_FEATURES, IMAGE_FILES, read_table)
@@ -159,3 +159,11 @@ def attach_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_jpg_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_jpg_files(read_table(spark, tables_dir, IMAGE_FILES))
+
+
+def approx_nearest_neighbours(spark: SparkSession, tables_dir: str, k: int = 10,
+                              trees: int = 32, leaf_size: int = 64) -> DataFrame:
+    """Approximate k nearest usable rows of every usable row (random-projection
+    forest; exact distances for the returned pairs)."""
+    rows = usable_features(spark, tables_dir).select("path", "features")
+    return neighbours.approx_nearest_neighbours(rows, k=k, trees=trees, leaf_size=leaf_size)

@@ -108,6 +108,7 @@ JOBS: dict[str, Callable] = {
     "approx_nearest_neighbours": feature_jobs.approx_nearest_neighbours,
     "scan_with_fallback": storage_jobs.scan_with_fallback,
     "storage_uri_round_trip": storage_jobs.storage_uri_round_trip,
+    "export_components_csv": model_jobs.export_components_csv,
 }
 
 

@@ -207,3 +207,25 @@ def score_with_saved_model(rows: DataFrame, model_path: str) -> DataFrame:
     """Score rows (with a ``vec`` column) with a saved unit, without refitting."""
     loaded = ml.load_pipeline(model_path)
     return loaded.transform(rows).select("path", "label", "split", "prediction_label")
+
+
+def export_components_csv(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                          k: int = COMPONENTS, single_file: bool = False) -> DataFrame:
+    """Write the PCA projection of the usable rows as a headed CSV of
+    path, label, PC1..PCk, and return it as read back.
+
+    The CSV is written in parallel, one part per partition; ``single_file``
+    funnels it through one task and is meant for small exports only.
+    """
+    out_path = out_path or new_work_dir(spark, "components-csv")
+    projected = pca_project(spark, tables_dir, k)
+    width = projected.select(F.size("pca").alias("n")).first()
+    width = width.n if width is not None else 0
+    flat = projected.select("path", "label",
+                            *[F.col("pca")[i].alias(f"PC{i + 1}") for i in range(width)])
+    if single_file:
+        flat = flat.coalesce(1)
+    flat.write.mode("overwrite").option("header", True).csv(out_path)
+    ddl = ", ".join(["path string", "label string"] +
+                    [f"PC{i + 1} double" for i in range(width)])
+    return spark.read.schema(ddl).option("header", True).csv(out_path)

@@ -115,7 +115,7 @@ def random_forest(features: str, params: ForestParams | None = None,
         probabilityCol=f"{prediction}_prob", rawPredictionCol=f"{prediction}_raw",
         numTrees=p.num_trees, maxDepth=p.max_depth, minInstancesPerNode=p.min_instances,
         subsamplingRate=p.subsampling, maxBins=p.max_bins, featureSubsetStrategy="sqrt",
-        seed=SEED)
+        cacheNodeIds=True, seed=SEED)
 
 
 def logistic_regression(features: str, prediction: str = "prediction") -> LogisticRegression:

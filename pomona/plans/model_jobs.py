@@ -122,10 +122,24 @@ def reduce_for_training(rows: DataFrame, k: int = COMPONENTS, use_pca: bool = Tr
     else:
         out = scaled.withColumn("pca_vec", F.col("scaled_vec"))
         components = 0
-    table = reliable_checkpoint(out.select("path", "label", "split", "label_index", "pca_vec"))
+    parts = training_partitions(vecs)
+    table = reliable_checkpoint(out.select("path", "label", "split", "label_index", "pca_vec")
+                                .repartition(parts, "path"))
     return Reduced(table, indexer, components, pca)
 
 
+def training_partitions(rows: DataFrame, rows_per_partition: int = 64) -> int:
+    """Partitions for the table the estimators iterate over.
+
+    Tree learners aggregate per-node statistics in every partition on every
+    pass, so a partition should hold enough rows to be worth its statistics;
+    beyond that, one partition per core spreads the passes over the cluster.
+    """
+    n = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, n // rows_per_partition))
+
+
 def _train(red: Reduced) -> DataFrame:
     return red.table.where(F.col("split") == "train")
 

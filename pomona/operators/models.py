@@ -81,14 +81,14 @@ def explained_variance(spark: SparkSession, pca_model) -> DataFrame:
 def components_for_threshold(variance: DataFrame, thresholds=(0.95, 0.99)) -> DataFrame:
     """Fewest components whose cumulative share reaches each threshold, NULL
     when all fitted components stay below it, and the share of all of them."""
-    spark = variance.sparkSession
-    ts = spark.createDataFrame([(float(t),) for t in thresholds], "threshold double")
-    total = variance.agg(F.max("cumulative").alias("cumulative_100"))
-    joined = ts.crossJoin(variance).groupBy("threshold").agg(
-        F.min(F.when(F.col("cumulative") >= F.col("threshold"), F.col("component")))
-        .alias("components"))
-    return joined.crossJoin(total).select("threshold", F.col("components").cast("int"),
-                                          "cumulative_100")
+    firsts = [F.min(F.when(F.col("cumulative") >= float(t), F.col("component")))
+              .alias(f"_c{i}") for i, t in enumerate(thresholds)]
+    one = variance.agg(*firsts, F.max("cumulative").alias("cumulative_100"))
+    per_threshold = F.array(*[F.struct(F.lit(float(t)).alias("threshold"),
+                                       F.col(f"_c{i}").cast("int").alias("components"))
+                              for i, t in enumerate(thresholds)])
+    return (one.select(F.explode(per_threshold).alias("_t"), "cumulative_100")
+            .select("_t.threshold", "_t.components", "cumulative_100"))
 
 
 def label_indexer(rows: DataFrame, label: str = "label", out: str = "label_index"):

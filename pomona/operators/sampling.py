@@ -32,14 +32,16 @@ def class_counts(rows: DataFrame, label: str = "label") -> DataFrame:
 def class_ratios(rows: DataFrame, label: str = "label") -> DataFrame:
     """Per class: rows, the smallest and largest class size, and min / rows.
 
-    The class table has one row per label; its extremes are a one-row global
-    aggregate attached by a cross join of a single row.
+    The class table has one row per label (dictionary-sized, already reduced
+    from the rows), so its extremes are taken with a window over that small
+    table.
     """
     counts = class_counts(rows, label)
-    extremes = counts.agg(F.min("rows").alias("min_rows"), F.max("rows").alias("max_rows"))
-    return (counts.crossJoin(F.broadcast(extremes))
-            .select(label, "rows", "min_rows", "max_rows",
-                    (F.col("min_rows") / F.col("rows")).alias("ratio")))
+    everything = Window.partitionBy()
+    return counts.select(label, "rows",
+                         F.min("rows").over(everything).alias("min_rows"),
+                         F.max("rows").over(everything).alias("max_rows")) \
+        .withColumn("ratio", F.col("min_rows") / F.col("rows"))
 
 
 def distinct_labels(rows: DataFrame, label: str = "label") -> DataFrame:
@@ -120,8 +122,7 @@ def rebalance(rows: DataFrame, label: str = "label", key: str = "path",
     """
     counts = class_counts(rows, label).withColumnRenamed("rows", "_n")
     agg = F.max if target == "max" else F.min
-    m = counts.agg(agg("_n").alias("_m"))
-    sizes = counts.crossJoin(F.broadcast(m))
+    sizes = counts.withColumn("_m", agg("_n").over(Window.partitionBy()))
     positioned = class_positions(rows, label, key, salt)
     joined = positioned.join(sizes, label)
     copies = (F.floor(F.col("_m") / F.col("_n"))

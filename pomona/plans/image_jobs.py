@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pomona.functions.columns import label_from_path, split_of, unit_hash
 from pomona.operators import images as img
+from pomona.operators.combine import one_row
 from pomona.operators.features import current_feature_rows
 from pomona.operators.listing import current_files, jpg_files
 from pomona.operators.versions import latest_per_key
@@ -204,5 +205,5 @@ def dataset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("*").alias("feature_rows"),
         F.count_if(F.col("split") == "train").alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"))
-    return listed.crossJoin(jpg).crossJoin(split).select(
+    return one_row(listed, jpg, split).select(
         "listed_files", "jpg_files", "valid_images", "feature_rows", "train_rows", "test_rows")

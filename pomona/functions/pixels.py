@@ -6,6 +6,7 @@ They run inside Arrow batches on the executors (see
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -66,15 +67,29 @@ def resize_filtered(img: np.ndarray, height: int, width: int, kind: str = "bicub
     clips to 0..255. Works on H x W x C or H x W arrays."""
     squeeze = img.ndim == 2
     x = img[:, :, None] if squeeze else img
-    wx = resample_weights(x.shape[1], width, kind)
-    wy = resample_weights(x.shape[0], height, kind)
-    horiz = np.einsum("ow,hwc->hoc", wx, x.astype(np.float64))
-    horiz = np.clip(np.rint(horiz), 0, 255)
-    vert = np.einsum("oh,hwc->owc", wy, horiz)
-    out = np.clip(np.rint(vert), 0, 255).astype(np.uint8)
+    wx = _weights(x.shape[1], width, kind)
+    wy = _weights(x.shape[0], height, kind)
+    planes = np.moveaxis(x.astype(np.float64), 2, 0)                 # C x H x W
+    horiz = _filter_last_axis(planes, wx)                            # C x H x width
+    vert = np.swapaxes(_filter_last_axis(np.swapaxes(horiz, 1, 2), wy), 1, 2)
+    out = np.ascontiguousarray(np.moveaxis(vert, 0, 2)).astype(np.uint8)
     return out[:, :, 0] if squeeze else out
 
 
+def _filter_last_axis(planes: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Weighted sums along the last axis (one matrix product), rounded to the
+    nearest integer and clipped to 0..255."""
+    return np.clip(np.rint(planes @ w.T), 0, 255)
+
+
+@functools.lru_cache(maxsize=64)
+def _weights(src: int, dst: int, kind: str) -> np.ndarray:
+    """Cached ``resample_weights``: one matrix per size pair per worker."""
+    w = resample_weights(src, dst, kind)
+    w.setflags(write=False)
+    return w
+
+
 def flip_horizontal(img: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(img[:, ::-1])
 

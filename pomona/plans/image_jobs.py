@@ -165,11 +165,11 @@ def featurize_images_to_parquet(spark: SparkSession, tables_dir: str,
     feats.write.mode("overwrite").parquet(out_path)
     back = spark.read.parquet(out_path)
     check = back.agg(F.count("*").alias("rows"),
-                     F.count_if(F.size("features") != 32).alias("bad")).first()
-    written = spark.read.parquet(out_path).select("path").distinct().count()
-    if check.bad or written != check.rows:
+                     F.count_if(F.size("features") != 32).alias("bad"),
+                     F.count_distinct("path").alias("paths")).first()
+    if check.bad or check.paths != check.rows:
         raise RuntimeError(f"feature table check failed: {check.rows} rows, {check.bad} bad, "
-                           f"{written} distinct paths")
+                           f"{check.paths} distinct paths")
     return back.select("path", "label", "features")
 
 

@@ -208,7 +208,8 @@ def predict_with_saved_model(spark: SparkSession, tables_dir: str,
     """Fit indexer, scaler, PCA and forest as one unit, save it, load it back
     and score every usable row with the loaded unit."""
     model_path = model_path or new_work_dir(spark, "model")
-    rows = reliable_checkpoint(ml.with_vector(usable_rows(spark, tables_dir)))
+    vecs = ml.with_vector(usable_rows(spark, tables_dir))
+    rows = reliable_checkpoint(vecs.repartition(training_partitions(vecs), "path"))
     indexer = ml.label_indexer(rows)
     n = ml.vector_length(rows)
     pipeline = ml.prediction_pipeline(indexer, min(COMPONENTS, n))

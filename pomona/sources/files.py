@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# The fixed schema of Spark's binary-file source; streams must state it.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def scan_binary_files(spark: SparkSession, root: str, glob: str = "*.jpg",
                       recursive: bool = True) -> DataFrame:
     """Every file under ``root`` whose name matches ``glob``, with its bytes.
@@ -34,6 +38,7 @@ def stream_binary_files(spark: SparkSession, root: str, glob: str = "*.jpg",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The files of ``scan_binary_files`` as a stream: new files arrive as rows."""
     reader = (spark.readStream.format("binaryFile")
+              .schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", glob)
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:

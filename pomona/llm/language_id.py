@@ -192,9 +192,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
     schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept),
                         "lang_pred string, score double, languages array<string>"])
-    scored = rows.mapInArrow(score, schema)
-    return scored.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)],
-                         "lang_pred", "score", "languages")
+    return rows.mapInArrow(score, schema).toDF(*keep, "lang_pred", "score", "languages")
 
 
 def held_out(doc_id: str = "doc_id"):

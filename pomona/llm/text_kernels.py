@@ -47,7 +47,7 @@ def rolling_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     if len(codes) < length:
         return np.empty(0, dtype=np.uint64)
     total, covered = None, 0
-    current, span, power = codes.astype(np.uint64, copy=False), 1, _BASE
+    current, span, power = codes.astype(np.uint64, copy=False), 1, np.array([_BASE])
     left = length
     while left:
         if left & 1:

@@ -141,16 +141,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, flag: str = "toxic"
         documents["text"].alias("text"), F.col("_flag").alias(flag))
 
 
-def grade_severity(documents: DataFrame, model: SeverityModel, key: str = "doc_id",
-                   text: str = "text") -> DataFrame:
-    """``key`` with ``severity`` (expected grade), ``grade`` and ``toxic``.
+def grade_severity(documents: DataFrame, model: SeverityModel, text: str = "text",
+                   keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns with ``severity`` (expected grade), ``grade`` and ``toxic``.
 
     ``grade`` counts the thresholds that the text passes with a probability of a
     half or more; ``toxic`` says that it passes the first. Null and empty texts
     have no features and get the severity of an ordinary clean text.
     """
     ship_library(documents.sparkSession)
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = documents.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)],
+                            F.col(text).alias("text"))
+    kept = rows.drop("text").schema
     broadcast = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
@@ -167,12 +169,13 @@ def grade_severity(documents: DataFrame, model: SeverityModel, key: str = "doc_i
                 above = fitted.exceed(np.bincount(owner, weights[codes], minlength=part.num_rows))
                 passed = (above >= 0.5).sum(axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), pa.array(above.sum(axis=1)), pa.array(passed, pa.int32()),
-                     pa.array(passed > 0)], names=["key", "severity", "grade", "toxic"])
+                    [*(part.column(f.name) for f in kept), pa.array(above.sum(axis=1)),
+                     pa.array(passed, pa.int32()), pa.array(passed > 0)],
+                    names=[*(f.name for f in kept), "severity", "grade", "toxic"])
 
-    kind = rows.schema["key"].dataType.simpleString()
-    return (rows.mapInArrow(score, f"key {kind}, severity double, grade int, toxic boolean")
-            .withColumnRenamed("key", key))
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept),
+                        "severity double, grade int, toxic boolean"])
+    return rows.mapInArrow(score, schema).toDF(*keep, "severity", "grade", "toxic")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

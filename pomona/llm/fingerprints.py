@@ -50,7 +50,7 @@ def winnow(text: Column, words: int = WORDS, window: int = WINDOW) -> Column:
 
 def hash_set(kept: Column) -> Column:
     """The distinct hashes among the kept ones, without positions."""
-    return F.array_distinct(F.transform(kept, lambda x: F.shiftright(x, 31).cast("int")))
+    return F.array_distinct(F.transform(kept, lambda x: (F.shiftright(x, 31) - (1 << 31)).cast("int")))
 
 
 def as_text(kept: Column) -> Column:

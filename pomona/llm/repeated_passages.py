@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pomona.llm.steps import store
 from pomona.llm.text_kernels import BYTE_CODES, batch_slices, mix, rolling_hashes
 from pomona.operators.images import ship_library
 from pomona.session import new_work_dir
@@ -69,8 +70,9 @@ def _anchors(window: int, anchor: int):
     return anchors
 
 
-def _passages(window: int, anchor: int):
-    """Text around repeated anchors; for crowded ones the window hashes."""
+def _passages(window: int, anchor: int, crowds: bool):
+    """The text around repeated anchors or, with ``crowds``, the window hashes
+    around those that many positions share."""
     def passages(batches):
         for batch in batches:
             for part in batch_slices(batch, "text", 1 << 21):
@@ -83,13 +85,13 @@ def _passages(window: int, anchor: int):
                     grams, low, high = anchor_ranges(codes, window, anchor)
                     grams = grams.view(np.int64)
                     crowd = np.isin(grams, crowded)
-                    for i in np.flatnonzero(np.isin(grams, repeated)).tolist():
+                    for i in np.flatnonzero(crowd if crowds else np.isin(grams, repeated) & ~crowd).tolist():
                         a, b = int(low[i]), int(high[i])
                         out["row"].append(row)
                         out["anchor"].append(int(grams[i]))
                         out["low"].append(a)
                         out["high"].append(b)
-                        if crowd[i]:
+                        if crowds:
                             own = data[a:b + window]
                             out["passage"].append(None)
                             out["whole"].append(hashlib.blake2b(own, digest_size=16).digest())
@@ -155,13 +157,12 @@ def _compare_passages(window: int):
     return compare
 
 
-def _crowded_spans(passages: DataFrame, window: int) -> DataFrame:
+def _crowded_spans(crowd: DataFrame, window: int) -> DataFrame:
     """Repeated spans around anchors that too many positions share.
 
     Equal passages are counted first; one of each kind then goes on, and its
     windows are counted one by one, so that no task gathers a crowd.
     """
-    crowd = passages.where("whole is not null")
     kinds = crowd.groupBy("whole").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "version", "low", "high", "windows")).alias("one"))
     equal = crowd.join(kinds.where("n > 1").select("whole"), "whole").select(
@@ -217,32 +218,30 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     anchor = min(ANCHOR, window)
     kind = documents.schema[key].dataType.simpleString()
     rows = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    rows.mapInArrow(_anchors(window, anchor), f"anchor long, doc {kind}").write.parquet(f"{work}/anchors")
-    anchors = spark.read.parquet(f"{work}/anchors")
+    anchors = store(rows.mapInArrow(_anchors(window, anchor), f"anchor long, doc {kind}"), f"{work}/anchors")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    per_text = (anchors.join(shared, "anchor").groupBy("doc").agg(
+    per_text = store(anchors.join(shared, "anchor").groupBy(F.col("doc").alias("_doc")).agg(
         F.collect_set("anchor").alias("repeated"),
-        F.collect_set(F.when(F.col("n") > crowd, F.col("anchor"))).alias("crowded"))
-        .withColumnRenamed("doc", "_doc"))
+        F.collect_set(F.when(F.col("n") > crowd, F.col("anchor"))).alias("crowded")), f"{work}/suspects")
     names = [f"c{i}" for i in range(len(documents.columns))]
-    (documents.toDF(*names).join(per_text, F.col(names[documents.columns.index(key)]) == F.col("_doc"), "left")
-     .drop("_doc").write.parquet(f"{work}/texts"))
+    stored = store(documents.toDF(*names).join(
+        per_text, F.col(names[documents.columns.index(key)]) == F.col("_doc"), "left").drop("_doc"), f"{work}/texts")
 
-    stored = spark.read.parquet(f"{work}/texts")
     doc, body = names[documents.columns.index(key)], names[documents.columns.index(text)]
     version = F.xxhash64(body)
     touched = F.col("repeated").isNotNull() & F.col(body).isNotNull()
     suspects = stored.where(touched).select(F.col(doc).alias("doc"), version.alias("version"),
                                             F.col(body).alias("text"), "repeated", "crowded")
-    suspects.mapInArrow(_passages(window, anchor), (
-        f"doc {kind}, version long, anchor long, low long, high long, passage binary, whole binary, "
-        "windows array<long>")).write.parquet(f"{work}/passages")
-    passages = spark.read.parquet(f"{work}/passages")
-    few = (passages.where("passage is not null").select("doc", "version", "anchor", "low", "passage")
+    shape = (f"doc {kind}, version long, anchor long, low long, high long, passage binary, whole binary, "
+             "windows array<long>")
+    few = (suspects.mapInArrow(_passages(window, anchor, False), shape)
+           .select("doc", "version", "anchor", "low", "passage")
            .repartition("anchor").sortWithinPartitions("anchor")
            .mapInArrow(_compare_passages(window), f"doc {kind}, version long, start long, end long"))
-    spans = (few.unionByName(_crowded_spans(passages, window)).groupBy("doc", "version")
-             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    crowds = store(suspects.where(F.size("crowded") > 0).mapInArrow(_passages(window, anchor, True), shape)
+                   .drop("anchor", "passage"), f"{work}/crowds")
+    spans = store(few.unionByName(_crowded_spans(crowds, window)).groupBy("doc", "version")
+                  .agg(F.collect_set(F.struct("start", "end")).alias("spans")), f"{work}/spans")
     cut = (suspects.select("doc", "version", "text").distinct().join(spans, ["doc", "version"])
            .mapInArrow(_cut, f"doc {kind}, version long, kept binary, n_removed long, n_spans long"))
     none = F.lit(0).cast("long")

@@ -26,8 +26,7 @@ from pomona.sources.tables import read_table
 WINDOW = 200
 ANCHOR = 32
 CROWD = 5000
-_PLACE_BITS = 20
-_PLACES = np.uint64((1 << _PLACE_BITS) - 1)
+STEP = 1 << 20
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -40,15 +39,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def anchor_ranges(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
     """Anchor hashes of a text, each with the first and last start of the
-    windows it stands for. Every window start lies in exactly one range."""
-    step, found = (1 << _PLACE_BITS) - window, []
-    for at in range(0, len(data) - window + 1, step):
-        piece = data[at:at + step + window - 1]
-        grams = mix(rolling_hashes(BYTE_CODES[piece], anchor))
-        placed = (grams & ~_PLACES) | np.arange(len(grams), dtype=np.uint64)
-        best = (_sliding_minimum(placed, window - anchor + 1) & _PLACES).astype(np.int64)
-        first = np.flatnonzero(np.diff(best, prepend=-1))
-        found.append((grams[best[first]], first + at, np.append(first[1:], len(best)) - 1 + at))
+    neighbouring windows it stands for. Every window start lies in one range;
+    a text that repeats itself keeps one anchor for long."""
+    found = []
+    for at in range(0, len(data) - window + 1, STEP):
+        grams = mix(rolling_hashes(BYTE_CODES[data[at:at + STEP + window - 1]], anchor))
+        lowest = _sliding_minimum(grams, window - anchor + 1)
+        first = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
+        found.append((lowest[first], first + at, np.append(first[1:], len(lowest)) - 1 + at))
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found))

@@ -29,12 +29,13 @@ CROWD = 5000
 STEP = 1 << 20
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum or maximum of every run of ``width`` values."""
     span, size = 1, len(values) - width + 1
     while span * 2 <= width:
-        values = np.minimum(values[:-span], values[span:])
+        values = extreme(values[:-span], values[span:])
         span *= 2
-    return np.minimum(values[:size], values[width - span:width - span + size])
+    return extreme(values[:size], values[width - span:width - span + size])
 
 
 def anchor_ranges(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -44,7 +45,7 @@ def anchor_ranges(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarra
     found = []
     for at in range(0, len(data) - window + 1, STEP):
         grams = mix(rolling_hashes(BYTE_CODES[data[at:at + STEP + window - 1]], anchor))
-        lowest = _sliding_minimum(grams, window - anchor + 1)
+        lowest = _sliding(np.minimum, grams, window - anchor + 1)
         first = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
         found.append((lowest[first], first + at, np.append(first[1:], len(lowest)) - 1 + at))
     if not found:
@@ -52,19 +53,30 @@ def anchor_ranges(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarra
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def anchor_counts(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct anchors of a text and how many positions hold each."""
+    found, width = [np.empty(0, np.uint64)], window - anchor + 1
+    for at in range(0, len(data) - window + 1, STEP):
+        grams = mix(rolling_hashes(BYTE_CODES[data[at:at + STEP + window - 1]], anchor))
+        lowest = np.pad(_sliding(np.minimum, grams, width), width - 1)
+        found.append(grams[grams == _sliding(np.maximum, lowest, width)])
+    return np.unique(np.concatenate(found), return_counts=True)
+
+
 def _anchors(window: int, anchor: int):
     def anchors(batches):
         for batch in batches:
             for part in batch_slices(batch, "text"):
-                grams, docs = [], []
+                grams, counts, docs = [], [], []
                 for row, text in enumerate(part.column("text").to_pylist()):
-                    own = anchor_ranges(np.frombuffer((text or "").encode(), np.uint8), window, anchor)[0]
+                    own, n = anchor_counts(np.frombuffer((text or "").encode(), np.uint8), window, anchor)
                     grams.append(own)
+                    counts.append(n)
                     docs.append(np.full(len(own), row))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(grams).view(np.int64)),
-                     part.column("doc").take(pa.array(np.concatenate(docs).astype(np.int64)))],
-                    names=["anchor", "doc"])
+                     part.column("doc").take(pa.array(np.concatenate(docs).astype(np.int64))),
+                     pa.array(np.concatenate(counts).astype(np.int64))], names=["anchor", "doc", "n"])
     return anchors
 
 
@@ -216,9 +228,9 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     anchor = min(ANCHOR, window)
     kind = documents.schema[key].dataType.simpleString()
     rows = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    anchors = store(rows.mapInArrow(_anchors(window, anchor), f"anchor long, doc {kind}"), f"{work}/anchors")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    per_text = store(anchors.join(shared, "anchor").groupBy(F.col("doc").alias("_doc")).agg(
+    anchors = store(rows.mapInArrow(_anchors(window, anchor), f"anchor long, doc {kind}, n long"), f"{work}/anchors")
+    shared = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    per_text = store(anchors.drop("n").join(shared, "anchor").groupBy(F.col("doc").alias("_doc")).agg(
         F.collect_set("anchor").alias("repeated"),
         F.collect_set(F.when(F.col("n") > crowd, F.col("anchor"))).alias("crowded")), f"{work}/suspects")
     names = [f"c{i}" for i in range(len(documents.columns))]

@@ -168,9 +168,9 @@ def handcrafted_features(img: np.ndarray, size: int = 128) -> np.ndarray:
                            np.array(texture)])
 
 
-def normalize(img: np.ndarray) -> np.ndarray:
+def normalize(img: np.ndarray, dtype: type = np.float32) -> np.ndarray:
     """Float tensor in y, x, channel order with v / 127.5 - 1."""
-    return (img.astype(np.float32) / np.float32(127.5) - np.float32(1.0)).reshape(-1)
+    return (img.astype(dtype) / dtype(127.5) - dtype(1.0)).reshape(-1)
 
 
 def _dct_matrix(n: int) -> np.ndarray:
@@ -180,6 +180,8 @@ def _dct_matrix(n: int) -> np.ndarray:
 
 
 _DCT64 = _dct_matrix(64)
+#: Coefficients below this are zero but for rounding (the largest are near 1e6).
+ROUNDING = 1e-6
 
 
 def perceptual_hash(img: np.ndarray, hash_size: int = 16, factor: int = 4) -> list[int]:
@@ -196,6 +198,7 @@ def perceptual_hash(img: np.ndarray, hash_size: int = 16, factor: int = 4) -> li
     dct = (_DCT64 if n == 64 else _dct_matrix(n))
     coeffs = dct @ small @ dct.T
     low = coeffs[:hash_size, :hash_size]
+    low = np.where(np.abs(low) < ROUNDING, 0.0, low)
     bits = (low > np.median(low)).reshape(-1)
     words = []
     for w in range(len(bits) // 64):

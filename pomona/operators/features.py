@@ -56,6 +56,18 @@ def current_feature_rows(features: DataFrame, extractor: str = DEEP_EXTRACTOR,
             .select("path", "label", "features", "run_id", "extracted_at"))
 
 
+def current_labels(features: DataFrame, extractor: str = DEEP_EXTRACTOR,
+                   length: int = DEEP_LENGTH) -> DataFrame:
+    """``path`` and ``label`` of the usable current vectors.
+
+    Vectors are judged where they are read, so that only a flag is shuffled.
+    """
+    judged = (features.where(F.col("extractor") == extractor)
+              .withColumn("usable", is_usable("features", length)))
+    return (latest_per_key(judged, ["path"], ["extracted_at", "run_id"], ["label", "usable"])
+            .where("usable").select("path", "label"))
+
+
 def read_features_check(features: DataFrame) -> DataFrame:
     """Per (run_id, extractor): rows, distinct paths, failure markers and the
     shortest and longest stored vector."""
@@ -97,9 +109,11 @@ def apply_error_policy(features: DataFrame, policy: str = "null",
         fixed = F.when(failed, F.array_repeat(F.lit(0.0).cast("float"), length)) \
                  .otherwise(F.col("features"))
     else:
-        fixed = F.when(failed, F.raise_error(
+        # a filter, since an unused column would be pruned with its check
+        rows = rows.where(F.when(failed, F.raise_error(
             F.concat(F.lit("feature row failed ("), F.col("error"), F.lit("): "), F.col("path")))
-        ).otherwise(F.col("features")).cast("array<float>")
+            .cast("boolean")).otherwise(True))
+        fixed = F.col("features")
     return rows.select("path", "run_id", "extracted_at", fixed.alias("features"), "error")
 
 

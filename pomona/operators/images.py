@@ -273,8 +273,8 @@ class EncoderKernel:
         results: list = [None] * len(decoded)
         if not ok:
             return results
-        x = np.stack([px.normalize(px.resize_nearest(decoded[i][0], self.size, self.size))
-                      for i in ok]).astype(np.float64)
+        x = np.stack([px.normalize(px.resize_nearest(decoded[i][0], self.size, self.size), np.float64)
+                      for i in ok])
         y = (x @ w).astype(np.float32)
         for j, i in enumerate(ok):
             results[i] = {self.out_name: y[j]}

@@ -82,12 +82,12 @@ def _projection(width: int, seed: int):
 
 
 def forest_leaves(rows: DataFrame, key: str, trees: int, leaf_size: int, width: int,
-                  seed: int, broadcast_nodes: int = 200_000) -> DataFrame:
+                  seed: int) -> DataFrame:
     """(tree, node, key) for every row and tree: the leaf holding the row.
 
     ``rows`` has ``key`` and ``sketch``. Node ids are heap-numbered (root 1,
-    children 2n and 2n+1). The medians table is broadcast while it has at
-    most ``broadcast_nodes`` nodes, else joined by a shuffle.
+    children 2n and 2n+1). Adaptive execution chooses how to join the
+    medians from their measured size.
     """
     n = rows.count()
     levels = max(0, math.floor(math.log2(max(n, 1) / leaf_size)))
@@ -101,8 +101,6 @@ def forest_leaves(rows: DataFrame, key: str, trees: int, leaf_size: int, width:
                         F.percentile_approx("_p", 0.5, 10000).alias("_median"))
                    .where(F.col("_n") >= 2 * leaf_size)
                    .select("tree", "node", "_median"))
-        if trees * (2 ** level) <= broadcast_nodes:
-            medians = F.broadcast(medians)
         tie_right = F.pmod(F.xxhash64(F.col(key), F.lit(seed), F.lit(level)), F.lit(2)) == 1
         right = (F.col("_p") > F.col("_median")) | \
             ((F.col("_p") == F.col("_median")) & tie_right)

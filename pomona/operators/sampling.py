@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pomona.functions.columns import split_of, unit_hash
+from pomona.session import reliable_checkpoint
 
 
 def with_split(rows: DataFrame, key: str = "path", seed: int = 42,
@@ -89,17 +90,20 @@ def ranked_within(rows: DataFrame, label: str, order_cols: list[str]) -> DataFra
     A window per label would put a whole class into one task. Instead the
     rows are range-partitioned and sorted on (label, order), which spreads a
     large class over many tasks; each row gets its position inside its
-    partition from ``monotonically_increasing_id``. A small table of
+    partition from ``monotonically_increasing_id``. The sorted table is stored
+    once with these numbers, since a second sort may draw the partitions'
+    borders elsewhere. A small table of
     per-(partition, label) counts -- at most partitions + labels rows, since
     each partition holds a contiguous run of labels -- gives the offset of
     every partition's first row within each label. Adaptive execution
     broadcasts that table after measuring it.
     """
     order_cols = list(order_cols)
-    tagged = (rows.repartitionByRange(label, *order_cols)
-              .sortWithinPartitions(label, *order_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = reliable_checkpoint(
+        rows.repartitionByRange(label, *order_cols)
+        .sortWithinPartitions(label, *order_cols)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id()))
     starts = tagged.groupBy("_pid", label).agg(F.min("_mid").alias("_start"),
                                                 F.count("*").alias("_n_part"))
     before = Window.partitionBy(label).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -25,6 +25,10 @@ def usable_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.current_feature_rows(_features(spark, tables_dir))
 
 
+def usable_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feat.current_labels(_features(spark, tables_dir))
+
+
 def current_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usable_features(spark, tables_dir)
 
@@ -64,11 +68,11 @@ def write_features_parquet(spark: SparkSession, tables_dir: str, out_path: str |
 
 
 def distinct_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.distinct_labels(usable_features(spark, tables_dir))
+    return sampling.distinct_labels(usable_labels(spark, tables_dir))
 
 
 def class_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.class_ratios(usable_features(spark, tables_dir))
+    return sampling.class_ratios(usable_labels(spark, tables_dir))
 
 
 def class_representatives(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -76,22 +80,22 @@ def class_representatives(spark: SparkSession, tables_dir: str, n: int = 5) -> D
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = usable_features(spark, tables_dir).select("path", "label")
+    rows = usable_labels(spark, tables_dir)
     return sampling.with_split(rows).select("path", "label", "u", "split")
 
 
 def bounded_sample(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
-    rows = usable_features(spark, tables_dir).select("path", "label")
+    rows = usable_labels(spark, tables_dir)
     return sampling.bounded_sample(rows, n)
 
 
 def rebalance_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = sampling.training_rows(usable_features(spark, tables_dir).select("path", "label"))
+    rows = sampling.training_rows(usable_labels(spark, tables_dir))
     return sampling.rebalance(rows, target="max").select("path", "label", "copy")
 
 
 def undersample_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = sampling.training_rows(usable_features(spark, tables_dir).select("path", "label"))
+    rows = sampling.training_rows(usable_labels(spark, tables_dir))
     return sampling.rebalance(rows, target="min").select("path", "label")
 
 
@@ -102,7 +106,7 @@ def filter_by_label(spark: SparkSession, tables_dir: str, mode: str = "keep",
     Without an explicit label, the class with index 0 in the label dictionary
     is used; it is looked up by a join, not collected to the driver.
     """
-    rows = usable_features(spark, tables_dir).select("path", "label")
+    rows = usable_labels(spark, tables_dir)
     if label is not None:
         wanted = spark.createDataFrame([(label,)], "label string")
     else:
@@ -115,7 +119,7 @@ def filter_by_label(spark: SparkSession, tables_dir: str, mode: str = "keep",
 
 
 def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.index_labels(usable_features(spark, tables_dir))
+    return sampling.index_labels(usable_labels(spark, tables_dir))
 
 
 def nearest_other_class(spark: SparkSession, tables_dir: str, n_probes: int = 5,

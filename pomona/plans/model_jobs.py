@@ -122,22 +122,20 @@ def reduce_for_training(rows: DataFrame, k: int = COMPONENTS, use_pca: bool = Tr
     else:
         out = scaled.withColumn("pca_vec", F.col("scaled_vec"))
         components = 0
-    parts = training_partitions(vecs)
-    table = reliable_checkpoint(out.select("path", "label", "split", "label_index", "pca_vec")
-                                .repartition(parts, "path"))
+    table = reliable_checkpoint(training_order(
+        out.select("path", "label", "split", "label_index", "pca_vec")))
     return Reduced(table, indexer, components, pca)
 
 
-def training_partitions(rows: DataFrame, rows_per_partition: int = 64) -> int:
-    """Partitions for the table the estimators iterate over.
+def training_order(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows in the partitions and order that estimators iterate over.
 
-    Tree learners aggregate per-node statistics in every partition on every
-    pass, so a partition should hold enough rows to be worth its statistics;
-    beyond that, one partition per core spreads the passes over the cluster.
+    Forests draw their samples partition by partition, so rows are dealt by path
+    and sorted: the model then depends on the number of ``partitions`` (by default
+    ``spark.sql.shuffle.partitions``), but not on how the input was laid out.
     """
-    n = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, n // rows_per_partition))
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, "path").sortWithinPartitions("path")
 
 
 def _train(red: Reduced) -> DataFrame:
@@ -209,7 +207,7 @@ def predict_with_saved_model(spark: SparkSession, tables_dir: str,
     and score every usable row with the loaded unit."""
     model_path = model_path or new_work_dir(spark, "model")
     vecs = ml.with_vector(usable_rows(spark, tables_dir))
-    rows = reliable_checkpoint(vecs.repartition(training_partitions(vecs), "path"))
+    rows = reliable_checkpoint(training_order(vecs))
     indexer = ml.label_indexer(rows)
     n = ml.vector_length(rows)
     pipeline = ml.prediction_pipeline(indexer, min(COMPONENTS, n))
@@ -240,7 +238,8 @@ def export_components_csv(spark: SparkSession, tables_dir: str, out_path: str |
                             *[F.col("pca")[i].alias(f"PC{i + 1}") for i in range(width)])
     if single_file:
         flat = flat.coalesce(1)
-    flat.write.mode("overwrite").option("header", True).csv(out_path)
+    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    flat.write.mode("overwrite").options(**exact).csv(out_path)
     ddl = ", ".join(["path string", "label string"] +
                     [f"PC{i + 1} double" for i in range(width)])
-    return spark.read.schema(ddl).option("header", True).csv(out_path)
+    return spark.read.schema(ddl).options(**exact).csv(out_path)

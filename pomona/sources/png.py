@@ -115,8 +115,8 @@ def decode_png(data: bytes) -> tuple[np.ndarray, int]:
     """Decode a complete PNG stream to (H x W x 3 uint8 RGB, source channels).
 
     Grey is repeated into three channels and alpha is dropped, not blended.
-    Source channels are 1 for grey, 3 for RGB and 4 for RGB with alpha (grey
-    with alpha reports 2; palette images report 3, or 4 with transparency).
+    Source channels are 1 for grey, 3 for RGB and palette images, and 4 for any
+    image with alpha or transparency.
     """
     if not data.startswith(PNG_SIGNATURE):
         raise DecodeError("not a PNG stream")
@@ -166,7 +166,7 @@ def decode_png(data: bytes) -> tuple[np.ndarray, int]:
         rgb = np.repeat(pixels[:, :, :1], 3, axis=2)
     else:
         rgb = pixels[:, :, :3]
-    return np.ascontiguousarray(rgb), channels
+    return np.ascontiguousarray(rgb), 4 if channels == 2 else channels
 
 
 def decode_image(data: bytes | None) -> tuple[np.ndarray | None, int, str | None]:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from pomona.llm.steps import store
 from pomona.llm.text_kernels import BYTE_CODES, batch_slices, mix, rolling_hashes
@@ -186,10 +187,11 @@ def _crowded_spans(crowd: DataFrame, window: int) -> DataFrame:
 
 
 def _cut(batches):
+    """Take the spans out of the first column, the text; the others pass."""
     for batch in batches:
-        for part in batch_slices(batch, "text"):
+        for part in batch_slices(batch, batch.schema.names[0]):
             kept, removed, runs = [], [], []
-            for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
+            for text, spans in zip(part.column(0).to_pylist(), part.column("spans").to_pylist()):
                 data, out, at, gone, n = text.encode(), [], 0, 0, 0
                 end = -1
                 for span in sorted((s["start"], s["end"]) for s in spans or ()):
@@ -207,9 +209,9 @@ def _cut(batches):
                 removed.append(gone)
                 runs.append(n)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("doc", "version")), pa.array(kept, pa.binary()),
-                 pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-                names=["doc", "version", "kept", "n_removed", "n_spans"])
+                [*part.columns[:-1], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
+                 pa.array(runs, pa.int64())],
+                names=[*part.schema.names[:-1], "kept", "n_removed", "n_spans"])
 
 
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -252,16 +254,16 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
                    .drop("anchor", "passage"), f"{work}/crowds")
     spans = store(few.unionByName(_crowded_spans(crowds, window)).groupBy("doc", "version")
                   .agg(F.collect_set(F.struct("start", "end")).alias("spans")), f"{work}/spans")
-    cut = (suspects.select("doc", "version", "text").distinct().join(spans, ["doc", "version"])
-           .mapInArrow(_cut, f"doc {kind}, version long, kept binary, n_removed long, n_spans long"))
+    plain = [body, *(n for n in names if n != body)]
+    found = (stored.where(touched).join(spans, (F.col(doc) == spans["doc"]) & (version == spans["version"]), "left")
+             .select(*plain, "spans"))
+    shape = StructType([*found.schema.fields[:-1], StructField("kept", BinaryType()),
+                        StructField("n_removed", LongType()), StructField("n_spans", LongType())])
     none = F.lit(0).cast("long")
-    plain = [F.col(n) for n in names]
-    whole = F.col(body).cast("binary")
-    same = stored.where(~touched).select(*plain, whole.alias("kept"), none.alias("n_removed"), none.alias("n_spans"))
-    changed = (stored.where(touched).join(cut, (F.col(doc) == cut["doc"]) & (version == cut["version"]), "left")
-               .select(*plain, F.coalesce("kept", whole).alias("kept"), F.coalesce("n_removed", none).alias("n_removed"),
-                       F.coalesce("n_spans", none).alias("n_spans")))
-    return same.unionByName(changed).toDF(*documents.columns, "kept", "n_removed", "n_spans")
+    same = stored.where(~touched).select(
+        *plain, F.col(body).cast("binary").alias("kept"), none.alias("n_removed"), none.alias("n_spans"))
+    return (same.unionByName(found.mapInArrow(_cut, shape)).select(*names, "kept", "n_removed", "n_spans")
+            .toDF(*documents.columns, "kept", "n_removed", "n_spans"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

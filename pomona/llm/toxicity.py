@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pomona.llm.text_kernels import batch_slices, hash_words
 from pomona.operators.images import ship_library
+from pomona.session import reliable_checkpoint
 from pomona.sources.tables import read_table
 
 FEATURE_BITS = 22
@@ -95,36 +96,52 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width
     return params[:width], np.cumsum(np.concatenate([free[:1], np.exp(free[1:])]))
 
 
+def _only(features: np.ndarray):
+    """Keep the given features of every row of a sample."""
+    def keep(batches):
+        for batch in batches:
+            lists = batch.column("features")
+            codes = lists.flatten().to_numpy()
+            row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            used = np.isin(codes, features)
+            cuts = np.searchsorted(row[used], np.arange(len(lists) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("flag"), pa.ListArray.from_arrays(pa.array(cuts), pa.array(codes[used]))],
+                names=["flag", "features"])
+    return keep
+
+
 def fit_severity_model(labelled: DataFrame, text: str = "text", flag: str = "toxic") -> SeverityModel:
     """Fit on texts flagged 1 (abusive) or 0.
 
-    The caller bounds the number of rows (see ``labelled_sample``); their
-    features go to Spark's driver. Grade 0 is an unflagged text; flagged texts
-    are graded 1 or 2 by whether they use more distinct abusive terms than the
-    median flagged text. Without flagged texts the model finds nothing abusive.
+    The caller bounds the number of rows (see ``labelled_sample``). Features are
+    counted on the executors; only those that tell flagged texts from others reach
+    Spark's driver. Grade 0 is an unflagged text; flagged texts are graded 1 or 2 by
+    whether they use more distinct abusive terms than the median flagged text.
+    Without flagged texts the model finds nothing abusive.
     """
     ship_library(labelled.sparkSession)
-    sample = (labelled.where(F.col(flag).isNotNull() & F.col(text).isNotNull())
-              .select(F.col(flag).cast("int").alias("flag"), F.col(text).alias("text"))
-              .mapInArrow(_sample_features, "flag int, features array<long>").toArrow())
-    flags = sample.column("flag").to_numpy().astype(int) if sample.num_rows else np.zeros(0, int)
-    if not flags.any():
+    shape = "flag int, features array<long>"
+    sample = reliable_checkpoint(
+        labelled.where(F.col(flag).isNotNull() & F.col(text).isNotNull())
+        .select(F.col(flag).cast("int").alias("flag"), F.col(text).alias("text")).mapInArrow(_sample_features, shape))
+    totals = {r["flag"]: r["count"] for r in sample.groupBy("flag").count().collect()}
+    counts = (sample.select("flag", F.explode("features").alias("feature")).groupBy("feature")
+              .agg(F.sum("flag").alias("abusive"), F.count_if(F.col("flag") == 0).alias("clean"))
+              .where((F.col("abusive") >= MIN_TEXTS) & (F.col("abusive") > F.col("clean"))).toPandas())
+    if not totals.get(1) or not len(counts):
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([20.0, 40.0]))
-    lists = sample.column("features").combine_chunks()
-    rows = np.repeat(np.arange(len(flags)), np.diff(lists.offsets.to_numpy()))
-    codes = lists.flatten().to_numpy()
-    known, columns = np.unique(codes, return_inverse=True)
-    abusive = np.bincount(columns, flags[rows], minlength=len(known))
-    clean = np.bincount(columns, 1 - flags[rows], minlength=len(known))
-    odds = (np.log((abusive + 0.5) / (flags.sum() + 1)) - np.log((clean + 0.5) / ((1 - flags).sum() + 1)))
+    abusive, clean = counts["abusive"].to_numpy(float), counts["clean"].to_numpy(float)
+    odds = np.log((abusive + 0.5) / (totals[1] + 1)) - np.log((clean + 0.5) / (totals.get(0, 0) + 1))
     sure = np.sqrt(1 / (abusive + 0.5) + 1 / (clean + 0.5))
-    telling = (abusive >= MIN_TEXTS) & (odds > 1.28 * sure) & (odds > 2.0)
-    used = telling[columns]
-    rows, columns = rows[used], (np.cumsum(telling) - 1)[columns[used]]
-    terms = np.bincount(rows, minlength=len(flags))
-    grades = np.where(flags == 1, 1 + (terms > np.median(terms[flags == 1])), 0)
-    weights, thresholds = fit_ordinal(rows, columns, grades, int(telling.sum()))
-    return SeverityModel(known[telling], weights, thresholds)
+    known = np.sort(counts["feature"].to_numpy()[(odds > 1.28 * sure) & (odds > 2.0)])
+    used = sample.mapInArrow(_only(known), shape).toArrow()
+    flags, lists = used.column("flag").to_numpy().astype(int), used.column("features").combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    rows, columns = np.repeat(np.arange(len(flags)), sizes), np.searchsorted(known, lists.flatten().to_numpy())
+    grades = np.where(flags == 1, 1 + (sizes > np.median(sizes[flags == 1])), 0)
+    weights, thresholds = fit_ordinal(rows, columns, grades, len(known))
+    return SeverityModel(known, weights, thresholds)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, flag: str = "toxic", key: str = "doc_id",

@@ -103,7 +103,10 @@ def fingerprint_edits(documents: DataFrame, key: str = "doc_id", text: str = "te
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), n - quarter),
                       F.coalesce(F.col("beginning").substr(F.lit(1), quarter), F.lit("")))
-    joined = rows.join(following, F.col("id") == F.col("to"), "left").select(
+    # rows with a key apart, so that both joins can share one shuffle of the texts
+    paired = (rows.where("id is not null").join(following, F.col("id") == F.col("to"), "left")
+              .unionByName(rows.where("id is null"), allowMissingColumns=True))
+    joined = paired.select(
         "id", n.cast("long").alias("n_chars"), edited.alias("edited"), "next_set", winnow(F.col("text")).alias("kept"))
     marked = joined.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "next_set", "kept",
                            winnow(F.col("edited")).alias("edited_kept"))

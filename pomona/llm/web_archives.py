@@ -168,10 +168,16 @@ def _normalise(folder: str):
     return normalise
 
 
+def _spread(archives: DataFrame) -> DataFrame:
+    """Deal archives over a fixed number of tasks: their names are few bytes, and
+    adaptive execution would otherwise put the work behind them into one."""
+    return archives.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), "archive")
+
+
 def normalise_archives(records: DataFrame, folder: str) -> DataFrame:
     """Rewrite the archives named in ``records``; one row per new archive, each
     with its index beside it."""
-    (records.groupBy("archive").applyInArrow(_normalise(f"{folder}/members"), "archive string, records long")
+    (_spread(records).groupBy("archive").applyInArrow(_normalise(f"{folder}/members"), "archive string, records long")
      .write.parquet(f"{folder}/archives"))
     return records.sparkSession.read.parquet(f"{folder}/archives")
 
@@ -203,7 +209,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """Every record of normalised archives, found through their indexes; the
     payload of each response is checked against its digest."""
     ship_library(archives.sparkSession)
-    return (archives.select("archive").repartition("archive").mapInArrow(_read, (
+    return (_spread(archives.select("archive")).mapInArrow(_read, (
         "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
         "archive string, offset long")))
 

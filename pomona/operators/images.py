@@ -26,6 +26,9 @@ from pomona.sources.png import decode_image
 
 _SHIPPED: set[str] = set()
 
+#: Images decoded and held at once by a task, whatever the size of Arrow batches.
+IMAGES_AT_ONCE = 32
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session.
@@ -92,32 +95,36 @@ class _Kernel:
     def __call__(self, batches):
         schema = to_arrow_schema(self.out_schema)
         for batch in batches:
-            cols = {name: batch.column(name).to_pylist()
-                    for name in dict.fromkeys(self.keep + ["content"])}
-            decoded = [decode_image(c) for c in cols["content"]]
-            if self.batch_fn is not None:
-                results = self.batch_fn(decoded, [{k: cols[k][i] for k in self.keep}
-                                                  for i in range(batch.num_rows)])
-            else:
-                results = [self.fn(rgb, ch, reason, {k: cols[k][i] for k in self.keep})
-                           for i, (rgb, ch, reason) in enumerate(decoded)]
-            out: dict[str, list] = {f.name: [] for f in schema}
-            produced = [f.name for f in schema if f.name not in self.keep and f.name != "decoded"]
-            for i, res in enumerate(results):
-                if self.emit_failed:
-                    ok = res is not None and decoded[i][0] is not None
-                    if res is None:
-                        res = {k: None for k in produced}
-                    res = dict(res, decoded=ok)
-                elif res is None:
-                    continue
-                for k in self.keep:
-                    if k in out:
-                        out[k].append(cols[k][i])
-                for k, v in res.items():
-                    out[k].append(v)
-            arrays = [_to_arrow(out[f.name], f) for f in schema]
-            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+            for at in range(0, batch.num_rows, IMAGES_AT_ONCE):
+                yield self._apply(batch.slice(at, IMAGES_AT_ONCE), schema)
+
+    def _apply(self, batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+        cols = {name: batch.column(name).to_pylist()
+                for name in dict.fromkeys(self.keep + ["content"])}
+        decoded = [decode_image(c) for c in cols["content"]]
+        if self.batch_fn is not None:
+            results = self.batch_fn(decoded, [{k: cols[k][i] for k in self.keep}
+                                              for i in range(batch.num_rows)])
+        else:
+            results = [self.fn(rgb, ch, reason, {k: cols[k][i] for k in self.keep})
+                       for i, (rgb, ch, reason) in enumerate(decoded)]
+        out: dict[str, list] = {f.name: [] for f in schema}
+        produced = [f.name for f in schema if f.name not in self.keep and f.name != "decoded"]
+        for i, res in enumerate(results):
+            if self.emit_failed:
+                ok = res is not None and decoded[i][0] is not None
+                if res is None:
+                    res = {k: None for k in produced}
+                res = dict(res, decoded=ok)
+            elif res is None:
+                continue
+            for k in self.keep:
+                if k in out:
+                    out[k].append(cols[k][i])
+            for k, v in res.items():
+                out[k].append(v)
+        arrays = [_to_arrow(out[f.name], f) for f in schema]
+        return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
 def map_images(files: DataFrame, fn, out_ddl: str, keep: list[str], batch_fn=None,

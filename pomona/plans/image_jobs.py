@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pomona.functions.columns import label_from_path, split_of, unit_hash
 from pomona.operators import images as img
 from pomona.operators.combine import one_row
-from pomona.operators.features import current_feature_rows
+from pomona.operators.features import current_labels
 from pomona.operators.listing import current_files, jpg_files
 from pomona.operators.versions import latest_per_key
 from pomona.session import new_work_dir, reliable_checkpoint
@@ -200,7 +200,7 @@ def dataset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = validate_images(listing)
     jpg = checked.agg(F.count("*").alias("jpg_files"),
                       F.count_if("valid").alias("valid_images"))
-    rows = current_feature_rows(read_table(spark, tables_dir, IMAGE_FEATURES))
+    rows = current_labels(read_table(spark, tables_dir, IMAGE_FEATURES))
     split = rows.select(split_of("path").alias("split")).agg(
         F.count("*").alias("feature_rows"),
         F.count_if(F.col("split") == "train").alias("train_rows"),

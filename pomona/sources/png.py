@@ -60,54 +60,57 @@ def _chunks(data: bytes):
     raise DecodeError("missing IEND")
 
 
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
-
-
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
     """Reverse the per-scanline PNG filters (None, Sub, Up, Average, Paeth)."""
     rows = raw.reshape(height, stride + 1)
     kinds = rows[:, 0]
+    if kinds.max() > 4:
+        raise DecodeError(f"unknown filter {kinds.max()}")
+    if kinds.max() > 2:
+        return _unfilter_diagonals(rows[:, 1:], kinds, stride // bpp, bpp)
     out = np.zeros((height, stride), dtype=np.uint8)
     prior = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
         line = rows[y, 1:]
-        kind = kinds[y]
-        if kind == 0:
-            cur = line.copy()
-        elif kind == 1:
+        if kinds[y] == 0:
+            prior = line
+        elif kinds[y] == 1:
             # Sub: running sum modulo 256 along each byte lane of a pixel.
-            lanes = np.zeros(((stride + bpp - 1) // bpp) * bpp, dtype=np.uint8)
-            lanes[:stride] = line
-            cur = np.cumsum(lanes.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)[:stride]
-        elif kind == 2:
-            cur = line + prior
-        elif kind == 3:
-            cur = line.astype(np.int32)
-            up = prior.astype(np.int32)
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + ((left + up[i]) >> 1)) & 0xFF
-            cur = cur.astype(np.uint8)
-        elif kind == 4:
-            cur = line.astype(np.int32)
-            up = prior.astype(np.int32)
-            for i in range(stride):
-                a = cur[i - bpp] if i >= bpp else 0
-                c = up[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + _paeth(a, up[i], c)) & 0xFF
-            cur = cur.astype(np.uint8)
+            prior = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
         else:
-            raise DecodeError(f"unknown filter {kind}")
-        out[y] = cur
-        prior = cur
+            prior = line + prior
+        out[y] = prior
     return out
 
 
+def _unfilter_diagonals(lines: np.ndarray, kinds: np.ndarray, width: int, bpp: int) -> np.ndarray:
+    """Reverse filters that also predict from the left and upper-left pixel.
+
+    The pixels of one anti-diagonal do not depend on each other, so each
+    diagonal is one step. ``last`` and ``before`` hold the two diagonals before
+    it by row, after a zero row that stands for the image's upper edge.
+    """
+    height = len(lines)
+    flat = lines.copy().reshape(-1, bpp)
+    sub, up, average, paeth = (np.repeat((kinds == k)[:, None], bpp, axis=1) for k in (1, 2, 3, 4))
+    last, before, current = (np.zeros((height + 1, bpp), dtype=np.int16) for _ in range(3))
+    for d in range(height + width - 1):
+        top, bottom = max(0, d - width + 1), min(d, height - 1) + 1
+        here = slice(d + top * (width - 1), d + (bottom - 1) * (width - 1) + 1, max(width - 1, 1))
+        rows = slice(top, bottom)
+        left, above, corner = last[top + 1:bottom + 1], last[rows], before[rows]
+        from_left, from_above = np.abs(above - corner), np.abs(left - corner)
+        from_corner = np.abs(left + above - 2 * corner)
+        nearest = np.where((from_left <= from_above) & (from_left <= from_corner), left,
+                           np.where(from_above <= from_corner, above, corner))
+        guess = (nearest * paeth[rows] + ((left + above) >> 1) * average[rows]
+                 + above * up[rows] + left * sub[rows])
+        current[top + 1:bottom + 1] = (flat[here] + guess) & 255
+        flat[here] = current[top + 1:bottom + 1]
+        last, before, current = current, last, before
+    return flat.reshape(height, width * bpp)
+
+
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
 

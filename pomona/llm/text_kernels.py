@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+#: Text worked on at once; the arrays made from it take about 8 bytes a byte each.
+CHUNK_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _is_word = np.zeros(256, dtype=bool)

@@ -1,17 +1,18 @@
 """Removal of passages that occur more than once in a corpus, byte for byte.
 
-Positions are ranked by the string that starts there, for growing lengths, and
-leave as soon as their rank is unique. To keep the first round small it ranks
+Window starts are ranked by the string they share, for growing lengths, and
+leave as soon as that string is unique. To keep the first round small it ranks
 only anchors: the 32-byte string with the smallest hash in every window of the
-full length. Equal windows have equal anchors, so a window can only repeat if
-its anchor does. The last round ranks all windows around repeated anchors by
-their full length, made by doubling from pairs of shorter ranks.
+full length. Equal windows have equal anchors at the same distance, so a window
+can only repeat if its anchor does. The starts around repeated anchors then go
+in blocks at fixed distances from the anchor. If everything a block covers
+occurs twice, all its windows do; if the part common to its windows is unique,
+none does; otherwise narrower blocks, with a longer common part, are ranked in
+the next round, down to single windows.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,41 +27,37 @@ from pomona.sources.tables import read_table
 
 WINDOW = 200
 ANCHOR = 32
-CROWD = 5000
+#: Window starts per block in each round; each is a multiple of the next.
+BLOCKS = (32, 8, 1)
 STEP = 1 << 20
+#: Stands before and after a text; no UTF-8 text holds this byte.
+OUTSIDE = b"\xff"
 
 
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum or maximum of every run of ``width`` values."""
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every run of ``width`` values."""
     span, size = 1, len(values) - width + 1
     while span * 2 <= width:
-        values = extreme(values[:-span], values[span:])
+        values = np.minimum(values[:-span], values[span:])
         span *= 2
-    return extreme(values[:size], values[width - span:width - span + size])
+    return np.minimum(values[:size], values[width - span:width - span + size])
 
 
-def anchor_ranges(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Anchor hashes of a text, each with the first and last start of the
-    neighbouring windows it stands for. Every window start lies in one range;
-    a text that repeats itself keeps one anchor for long."""
-    found = []
-    for at in range(0, len(data) - window + 1, STEP):
-        grams = mix(rolling_hashes(BYTE_CODES[data[at:at + STEP + window - 1]], anchor))
-        lowest = _sliding(np.minimum, grams, window - anchor + 1)
-        first = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
-        found.append((lowest[first], first + at, np.append(first[1:], len(lowest)) - 1 + at))
-    if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    return tuple(np.concatenate(x) for x in zip(*found))
+def anchor_places(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window of at most ``STEP`` + ``window`` bytes, the place of its
+    anchor (the leftmost, if several are lowest), and the hash at every place."""
+    grams = mix(rolling_hashes(BYTE_CODES[data], anchor))
+    places = np.uint64(2 * STEP - 1)
+    ranked = (grams & ~places) | np.arange(len(grams), dtype=np.uint64)
+    return (_lowest(ranked, window - anchor + 1) & places).astype(np.int64), grams.view(np.int64)
 
 
 def anchor_counts(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct anchors of a text and how many positions hold each."""
-    found, width = [np.empty(0, np.uint64)], window - anchor + 1
+    """The distinct anchors of a text and how many places hold each."""
+    found = [np.empty(0, np.int64)]
     for at in range(0, len(data) - window + 1, STEP):
-        grams = mix(rolling_hashes(BYTE_CODES[data[at:at + STEP + window - 1]], anchor))
-        lowest = np.pad(_sliding(np.minimum, grams, width), width - 1)
-        found.append(grams[grams == _sliding(np.maximum, lowest, width)])
+        places, grams = anchor_places(data[at:at + STEP + window - 1], window, anchor)
+        found.append(grams[places[np.diff(places, prepend=-1) > 0]])
     return np.unique(np.concatenate(found), return_counts=True)
 
 
@@ -75,115 +72,146 @@ def _anchors(window: int, anchor: int):
                     counts.append(n)
                     docs.append(np.full(len(own), row))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(grams).view(np.int64)),
+                    [pa.array(np.concatenate(grams)),
                      part.column("doc").take(pa.array(np.concatenate(docs).astype(np.int64))),
                      pa.array(np.concatenate(counts).astype(np.int64))], names=["anchor", "doc", "n"])
     return anchors
 
 
-def _passages(window: int, anchor: int, crowds: bool):
-    """The text around repeated anchors or, with ``crowds``, the window hashes
-    around those that many positions share."""
-    def passages(batches):
+def suspect_blocks(text: bytes, repeated: np.ndarray, window: int, anchor: int,
+                   width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks of ``width`` window starts around repeated anchors: first start,
+    hash of the part common to their windows and hash of all they cover. A block
+    may begin before the text or end behind it."""
+    edge = width - 1
+    data = np.frombuffer(text, np.uint8)
+    padded = np.frombuffer(OUTSIDE * edge + text + OUTSIDE * edge, np.uint8)
+    starts, common, whole = ([np.empty(0, t)] for t in (np.int64, np.uint64, np.uint64))
+    for at in range(0, len(data) - window + 1, STEP):
+        places, grams = anchor_places(data[at:at + STEP + window - 1], window, anchor)
+        distance = places - np.arange(len(places))
+        first = places - distance // width * width - edge
+        new = np.flatnonzero((np.diff(first, prepend=first[0] - 1) != 0) | (np.diff(places, prepend=-1) != 0))
+        first = np.unique(first[new[np.isin(grams[places[new]], repeated)]])
+        codes = BYTE_CODES[padded[at:at + STEP + window + 3 * edge]]
+        starts.append(first + at)
+        common.append(rolling_hashes(codes, window - edge)[first + 2 * edge])
+        whole.append(rolling_hashes(codes, window + edge)[first + edge])
+    starts, one = np.unique(np.concatenate(starts), return_index=True)
+    return starts, mix(np.concatenate(common)[one]), np.concatenate(whole)[one]
+
+
+def _binary_rows(rows: np.ndarray) -> pa.Array:
+    """A matrix of bytes as one binary value per row."""
+    n, width = rows.shape
+    ends = np.arange(n + 1, dtype=np.int32) * np.int32(width)
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(rows.tobytes())])
+
+
+def _blocks(window: int, anchor: int, width: int):
+    """The first blocks of every text, one of each kind. What a text repeats
+    itself comes as finished spans, with ``end`` and no hashes."""
+    reach = window + width - 1
+
+    def blocks(batches):
         for batch in batches:
-            for part in batch_slices(batch, "text", 1 << 21):
-                out = {n: [] for n in ("row", "anchor", "low", "high", "passage", "whole", "windows")}
-                lists = zip(part.column("text").to_pylist(), part.column("repeated").to_pylist(),
-                            part.column("crowded").to_pylist())
-                for row, (text, repeated, crowded) in enumerate(lists):
-                    data = text.encode()
-                    codes = np.frombuffer(data, np.uint8)
-                    grams, low, high = anchor_ranges(codes, window, anchor)
-                    grams = grams.view(np.int64)
-                    crowd = np.isin(grams, crowded)
-                    for i in np.flatnonzero(crowd if crowds else np.isin(grams, repeated) & ~crowd).tolist():
-                        a, b = int(low[i]), int(high[i])
-                        out["row"].append(row)
-                        out["anchor"].append(int(grams[i]))
-                        out["low"].append(a)
-                        out["high"].append(b)
-                        if crowds:
-                            own = data[a:b + window]
-                            out["passage"].append(None)
-                            out["whole"].append(hashlib.blake2b(own, digest_size=16).digest())
-                            out["windows"].append(
-                                mix(rolling_hashes(BYTE_CODES[codes[a:b + window]], window)).view(np.int64))
-                        else:
-                            out["passage"].append(data[a:b + window])
-                            out["whole"].append(None)
-                            out["windows"].append(None)
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c).take(pa.array(out["row"], pa.int64())) for c in ("doc", "version")),
-                     *(pa.array(out[c], pa.int64()) for c in ("anchor", "low", "high")),
-                     pa.array(out["passage"], pa.binary()), pa.array(out["whole"], pa.binary()),
-                     pa.array(out["windows"], pa.list_(pa.int64()))],
-                    names=["doc", "version", "anchor", "low", "high", "passage", "whole", "windows"])
-    return passages
-
-
-def repeated_runs(passages: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of window starts whose string occurs more than once in the passages:
-    passage number, first start and end of the last window."""
-    sizes = np.array([len(p) for p in passages])
-    counts = sizes - window + 1
-    offsets = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(sizes)), counts)
-    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = rolling_hashes(BYTE_CODES[np.frombuffer(b"".join(passages), np.uint8)], window)[offsets[owner] + place]
-    order = np.argsort(hashes)
-    same = hashes[order][1:] == hashes[order][:-1]
-    again = np.zeros(len(hashes), dtype=bool)
-    again[order[1:][same]] = again[order[:-1][same]] = True
-    hits = np.flatnonzero(again)
-    fresh = np.ones(len(hits), dtype=bool)
-    fresh[1:] = (np.diff(hits) > 1) | (np.diff(owner[hits]) > 0)
-    last = np.append(fresh[1:], True)[:len(hits)]
-    return owner[hits[fresh]], place[hits[fresh]], place[hits[last]] + window
-
-
-def _compare_passages(window: int):
-    """Compare passages that share an anchor; rows arrive sorted by anchor."""
-    def compare(batches):
-        waiting: list[pa.RecordBatch] = []
-
-        def spans(table: pa.Table) -> pa.RecordBatch:
-            row, start, end = repeated_runs(table.column("passage").to_pylist(), window)
-            low = table.column("low").to_numpy()[row]
-            took = table.select(["doc", "version"]).take(pa.array(row)).combine_chunks()
-            return pa.RecordBatch.from_arrays(
-                [*(c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in took.columns),
-                 pa.array(start + low), pa.array(end + low)], names=["doc", "version", "start", "end"])
-
+            for part in batch_slices(batch, "text"):
+                for row, (text, repeated) in enumerate(zip(part.column("text").to_pylist(),
+                                                           part.column("repeated").to_pylist())):
+                    start, common, whole = suspect_blocks(text.encode(), np.array(repeated), window, anchor, width)
+                    _, one, kind, n = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+                    again = start[n[kind] > 1]
+                    gaps = np.flatnonzero(np.diff(again) > reach)
+                    low, high = again, again
+                    if len(again):
+                        low, high = again[np.append(0, gaps + 1)], again[np.append(gaps, -1)]
+                    rows, none = pa.array(np.full(len(one) + len(low), row)), pa.nulls(len(low), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc").take(rows), part.column("version").take(rows),
+                         pa.array(np.concatenate([start[one], low])),
+                         pa.concat_arrays([pa.nulls(len(one), pa.int64()), pa.array(high + reach)]),
+                         *(pa.concat_arrays([pa.array(h[one].view(np.int64)), none]) for h in (common, whole))],
+                        names=["doc", "version", "start", "end", "common", "whole"])
+    return blocks
+
+
+def _edges(window: int, width: int):
+    """Blocks with the bytes before and after the part common to their windows,
+    and the last window start of their text."""
+    edge = width - 1
+
+    def edges(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            anchors = batch.column("anchor").to_numpy()
-            cut = int(np.searchsorted(anchors, anchors[-1]))
-            if cut or (waiting and waiting[-1].column("anchor")[-1].as_py() != anchors[0]):
-                yield spans(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
-                waiting = []
-            waiting.append(batch.slice(cut))
-        if waiting:
-            yield spans(pa.Table.from_batches(waiting))
-    return compare
-
-
-def _crowded_spans(crowd: DataFrame, window: int) -> DataFrame:
-    """Repeated spans around anchors that too many positions share.
-
-    Equal passages are counted first; one of each kind then goes on, and its
-    windows are counted one by one, so that no task gathers a crowd.
+            for part in batch_slices(batch, "text"):
+                for row, text in enumerate(part.column("text").to_pylist()):
+                    text, blocks = text.encode(), part.column("blocks")[row].values
+                    start, common = blocks.field("start"), blocks.field("common")
+                    padded = np.frombuffer(OUTSIDE * edge + text + OUTSIDE * edge, np.uint8)
+                    before = (start.to_numpy() + edge)[:, None] + np.arange(edge)
+                    rows = pa.array(np.full(len(start), row))
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc").take(rows), part.column("version").take(rows), start,
+                         pa.array(np.full(len(start), len(text) - window)), common,
+                         _binary_rows(padded[before]), _binary_rows(padded[before + window])],
+                        names=["doc", "version", "start", "last", "common", "before", "after"])
+    return edges
+
+
+def _narrower(blocks: DataFrame, width: int, part: int) -> DataFrame:
+    """Blocks of ``width`` starts cut into blocks of ``part`` starts that hold a
+    window of the text."""
+    at, edge = F.col("at"), part - 1
+    return (blocks.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(width - part), F.lit(part))))
+            .select("doc", "version", (F.col("start") + at).alias("start"), "last",
+                    F.xxhash64("common", "at", F.substring("before", at + part, F.lit(width)),
+                               F.substring("after", F.lit(1), at)).alias("common"),
+                    F.substring("before", at + 1, F.lit(edge)).alias("before"),
+                    F.substring("after", at + 1, F.lit(edge)).alias("after"))
+            .where((F.col("start") + edge >= 0) & (F.col("start") <= F.col("last")))
+            .withColumn("whole", F.xxhash64("common", "before", "after")))
+
+
+def _rank(blocks: DataFrame, reach: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """Spans of the blocks that occur twice as a whole, and one block of each
+    kind that shares only the part common to its windows with others.
+
+    Blocks with a unique common part leave. Only two hashes a block are grouped,
+    and copies shrink to one row before their windows are looked at.
     """
-    kinds = crowd.groupBy("whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "version", "low", "high", "windows")).alias("one"))
-    equal = crowd.join(kinds.where("n > 1").select("whole"), "whole").select(
-        "doc", "version", F.col("low").alias("start"), (F.col("high") + window).alias("end"))
-    single = kinds.select("one.*", "n").select(
-        "doc", "version", "low", "n", F.posexplode("windows").alias("place", "hash"))
-    often = single.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    start = F.col("low") + F.col("place")
-    return equal.unionByName(single.where("n = 1").join(often, "hash").select(
-        "doc", "version", start.alias("start"), (start + window).alias("end")))
+    def spans(found: DataFrame) -> DataFrame:
+        return found.select("doc", "version", "start", (F.col("start") + reach).alias("end"))
+
+    shared = blocks.groupBy("common").agg(
+        F.count("*").alias("n"), (F.min("whole") == F.max("whole")).alias("equal")).where("n > 1").drop("n")
+    shared = store(blocks.join(shared, "common"), f"{path}-shared")
+    mixed = shared.where("not equal").drop("equal")
+    kinds = store(mixed.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct(
+        *(c for c in mixed.columns if c != "whole"))).alias("one")), f"{path}-kinds")
+    copies = mixed.join(kinds.where("n > 1").select("whole"), "whole")
+    return spans(shared.where("equal")).unionByName(spans(copies)), kinds.select("one.*")
+
+
+def _repeated_spans(suspects: DataFrame, window: int, anchor: int, work: str) -> DataFrame:
+    """Spans of all windows around repeated anchors that occur twice; they may
+    reach beyond the text."""
+    width, *parts = (w for w in BLOCKS if w <= window)
+    kind = suspects.schema["doc"].dataType.simpleString()
+    blocks = store(suspects.mapInArrow(
+        _blocks(window, anchor, width),
+        f"doc {kind}, version long, start long, end long, common long, whole long"), f"{work}/blocks")
+    found = blocks.where("end is not null").select("doc", "version", "start", "end")
+    spans, blocks = _rank(blocks.where("end is null").drop("end"), window + width - 1, f"{work}/{width}")
+    found = found.unionByName(spans)
+    if parts:
+        wanted = blocks.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "common")).alias("blocks"))
+        blocks = store(suspects.drop("repeated").join(wanted, ["doc", "version"]).mapInArrow(
+            _edges(window, width), f"doc {kind}, version long, start long, last long, common long, before binary, "
+            "after binary"), f"{work}/edges")
+    for part in parts:
+        spans, blocks = _rank(store(_narrower(blocks, width, part), f"{work}/{part}"), window + part - 1,
+                              f"{work}/{part}")
+        found, width = found.unionByName(spans), part
+    return found
 
 
 def _cut(batches):
@@ -194,7 +222,7 @@ def _cut(batches):
             for text, spans in zip(part.column(0).to_pylist(), part.column("spans").to_pylist()):
                 data, out, at, gone, n = text.encode(), [], 0, 0, 0
                 end = -1
-                for span in sorted((s["start"], s["end"]) for s in spans or ()):
+                for span in sorted((max(s["start"], 0), min(s["end"], len(data))) for s in spans or ()):
                     if span[0] > end:
                         out.append(data[at:span[0]])
                         n += 1
@@ -215,14 +243,13 @@ def _cut(batches):
 
 
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                             window: int = WINDOW, crowd: int = CROWD) -> DataFrame:
+                             window: int = WINDOW) -> DataFrame:
     """Every row of ``documents`` with ``kept``, ``n_removed`` and ``n_spans``.
 
     Removed is each UTF-8 byte covered by a string of ``window`` bytes that also
     starts anywhere else, in the same text or another. ``kept`` holds the
     remaining bytes (null for a null text), ``n_spans`` the number of removed
-    runs. Repeated rows of ``window`` bytes or more are removed whole. Anchors
-    shared by more than ``crowd`` positions are counted in a spread-out way.
+    runs. Repeated rows of ``window`` bytes or more are removed whole.
     """
     spark = documents.sparkSession
     ship_library(spark)
@@ -231,10 +258,9 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     kind = documents.schema[key].dataType.simpleString()
     rows = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     anchors = store(rows.mapInArrow(_anchors(window, anchor), f"anchor long, doc {kind}, n long"), f"{work}/anchors")
-    shared = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    per_text = store(anchors.drop("n").join(shared, "anchor").groupBy(F.col("doc").alias("_doc")).agg(
-        F.collect_set("anchor").alias("repeated"),
-        F.collect_set(F.when(F.col("n") > crowd, F.col("anchor"))).alias("crowded")), f"{work}/suspects")
+    shared = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
+    per_text = store(anchors.join(shared, "anchor").groupBy(F.col("doc").alias("_doc")).agg(
+        F.collect_set("anchor").alias("repeated")), f"{work}/suspects")
     names = [f"c{i}" for i in range(len(documents.columns))]
     stored = store(documents.toDF(*names).join(
         per_text, F.col(names[documents.columns.index(key)]) == F.col("_doc"), "left").drop("_doc"), f"{work}/texts")
@@ -243,16 +269,8 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     version = F.xxhash64(body)
     touched = F.col("repeated").isNotNull() & F.col(body).isNotNull()
     suspects = stored.where(touched).select(F.col(doc).alias("doc"), version.alias("version"),
-                                            F.col(body).alias("text"), "repeated", "crowded")
-    shape = (f"doc {kind}, version long, anchor long, low long, high long, passage binary, whole binary, "
-             "windows array<long>")
-    few = (suspects.mapInArrow(_passages(window, anchor, False), shape)
-           .select("doc", "version", "anchor", "low", "passage")
-           .repartition("anchor").sortWithinPartitions("anchor")
-           .mapInArrow(_compare_passages(window), f"doc {kind}, version long, start long, end long"))
-    crowds = store(suspects.where(F.size("crowded") > 0).mapInArrow(_passages(window, anchor, True), shape)
-                   .drop("anchor", "passage"), f"{work}/crowds")
-    spans = store(few.unionByName(_crowded_spans(crowds, window)).groupBy("doc", "version")
+                                            F.col(body).alias("text"), "repeated")
+    spans = store(_repeated_spans(suspects, window, anchor, work).groupBy("doc", "version")
                   .agg(F.collect_set(F.struct("start", "end")).alias("spans")), f"{work}/spans")
     plain = [body, *(n for n in names if n != body)]
     found = (stored.where(touched).join(spans, (F.col(doc) == spans["doc"]) & (version == spans["version"]), "left")

@@ -72,10 +72,15 @@ def plain_removal(texts, window):
         yield bytes(np.frombuffer(d, np.uint8)[~gone[:-1]]), int(gone.sum()), int((np.diff(gone.astype(int)) == -1).sum())
 
 
-@pytest.mark.parametrize("crowd", [5000, 1])
-def test_repeated_passages_match_counting_every_string(documents, texts, crowd):
-    found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents, crowd=crowd).collect()}
-    for i, (kept, removed, spans) in enumerate(plain_removal(texts, 200)):
+@pytest.mark.parametrize("window", [200, 40, 10])
+def test_repeated_passages_match_counting_every_string(spark, texts, window):
+    line = prose(99, 60)
+    several = [*texts, "a" * 500, "xyz" * 90, line, prose(98, 30) + line[:230], "é" * 100,
+               *(prose(100 + i, i) + line[i:] + prose(200 + i, 40 - i) for i in range(40)),
+               *(line[:window + i] for i in range(5))]
+    rows = spark.createDataFrame(list(enumerate(several)), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(rows, window=window).collect()}
+    for i, (kept, removed, spans) in enumerate(plain_removal(several, window)):
         assert (bytes(found[i].kept or b""), found[i].n_removed, found[i].n_spans) == (kept, removed, spans)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from pomona.llm.steps import store
+from pomona.llm.steps import discard, store
 from pomona.llm.text_kernels import BYTE_CODES, batch_slices, mix, rolling_hashes
 from pomona.operators.images import ship_library
 from pomona.session import new_work_dir
@@ -257,10 +257,11 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     anchor = min(ANCHOR, window)
     kind = documents.schema[key].dataType.simpleString()
     rows = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    anchors = store(rows.mapInArrow(_anchors(window, anchor), f"anchor long, doc {kind}, n long"), f"{work}/anchors")
+    anchors = store(rows.mapInArrow(_anchors(window, anchor), f"anchor long, doc {kind}, n long"),
+                    f"{work}/search/anchors")
     shared = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
     per_text = store(anchors.join(shared, "anchor").groupBy(F.col("doc").alias("_doc")).agg(
-        F.collect_set("anchor").alias("repeated")), f"{work}/suspects")
+        F.collect_set("anchor").alias("repeated")), f"{work}/search/suspects")
     names = [f"c{i}" for i in range(len(documents.columns))]
     stored = store(documents.toDF(*names).join(
         per_text, F.col(names[documents.columns.index(key)]) == F.col("_doc"), "left").drop("_doc"), f"{work}/texts")
@@ -270,8 +271,9 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     touched = F.col("repeated").isNotNull() & F.col(body).isNotNull()
     suspects = stored.where(touched).select(F.col(doc).alias("doc"), version.alias("version"),
                                             F.col(body).alias("text"), "repeated")
-    spans = store(_repeated_spans(suspects, window, anchor, work).groupBy("doc", "version")
+    spans = store(_repeated_spans(suspects, window, anchor, f"{work}/search").groupBy("doc", "version")
                   .agg(F.collect_set(F.struct("start", "end")).alias("spans")), f"{work}/spans")
+    discard(spark, f"{work}/search")
     plain = [body, *(n for n in names if n != body)]
     found = (stored.where(touched).join(spans, (F.col(doc) == spans["doc"]) & (version == spans["version"]), "left")
              .select(*plain, "spans"))

@@ -55,8 +55,8 @@ def _directory(path: Column) -> Column:
 
 
 def weigh_notices(notice_terms: list[tuple[str, list[str]]], frequency: dict[str, int], total: int,
-                  threshold: float) -> tuple[dict[str, float], list[tuple], set[str]]:
-    """Term weights, notice vectors of unit length, and telling terms.
+                  threshold: float) -> tuple[list[tuple], set[str]]:
+    """Notice vectors of unit length, and telling terms.
 
     A text that has none of the telling terms of a notice cannot reach the
     threshold with it, since the other terms' weights are too small together.
@@ -72,36 +72,35 @@ def weigh_notices(notice_terms: list[tuple[str, list[str]]], frequency: dict[str
             rest += (weight / length) ** 2
             if math.sqrt(rest) >= threshold:
                 telling.add(term)
-    return idf, vectors, telling
+    return vectors, telling
 
 
 def own_licenses(files: DataFrame, threshold: float = THRESHOLD,
                  notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """``path``, ``license`` and ``score`` of the files that hold a notice.
 
-    Document frequencies are counted over all files; only those of the notices'
-    terms (a few hundred) reach Spark's driver. Lines without a telling term are
-    left out before any line becomes a row.
+    Every word weighs by its own document frequency over all files; only the
+    frequencies of the notices' terms (a few hundred) reach Spark's driver. Lines
+    without a telling term are left out before any line becomes a row.
     """
     spark = files.sparkSession
     known = spark.createDataFrame(notices or NOTICES, "name string, notice string")
     notice_terms = [(r["name"], [t for t in r["terms"] if t])
                     for r in known.select("name", terms(F.col("notice")).alias("terms")).collect()]
-    words = F.array(*[F.lit(t) for t in sorted({t for _, ts in notice_terms for t in ts})])
-    counted = (files.select(F.explode(F.array_append(F.array_intersect(
-        terms(F.coalesce("text", F.lit(""))), words), F.lit(""))).alias("term")).groupBy("term").count())
-    frequency = {r["term"]: r["count"] for r in counted.collect()}
-    idf, vectors, telling = weigh_notices(notice_terms, frequency, frequency.get("", 0), threshold)
-    rare = max(idf.values())
+    counted = reliable_checkpoint(files.select(F.explode(F.array_distinct(F.array_append(
+        terms(F.coalesce("text", F.lit(""))), F.lit("")))).alias("term")).groupBy("term").count())
+    asked = {t for _, ts in notice_terms for t in ts} | {""}
+    frequency = {r["term"]: r["count"] for r in counted.where(F.col("term").isin(*asked)).collect()}
+    total = frequency.get("", 0)
+    vectors, telling = weigh_notices(notice_terms, frequency, total, threshold)
     mark = F.array(*[F.lit(t) for t in sorted(telling)])
     lines = reliable_checkpoint(
         files.where(F.arrays_overlap(terms(F.col("text")), mark)).select("path", F.posexplode(F.filter(
             F.split("text", r"\R"), lambda x: F.arrays_overlap(terms(x), mark))).alias("line", "content")))
-    weights = spark.createDataFrame(list(idf.items()), "term string, idf double")
+    weights = counted.select("term", (F.log((total + F.lit(1)) / (F.col("count") + 1)) + 1).alias("idf"))
     tokens = (lines.select("path", "line", F.explode(terms(F.col("content"))).alias("term")).where("term != ''")
               .groupBy("path", "line", "term").agg(F.count("*").alias("n"))
-              .join(weights, "term", "left")
-              .withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(rare))))
+              .join(weights, "term").withColumn("weight", F.col("n") * F.col("idf")))
     lengths = tokens.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     matched = (tokens.join(spark.createDataFrame(vectors, "number int, name string, term string, share double"), "term")
                .groupBy("path", "line", "number", "name").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))

@@ -216,6 +216,16 @@ def test_licences_are_found_and_inherited(spark):
     assert found["z/w.py"].license is None and found["top.py"].license is None
 
 
+def test_common_words_beside_a_notice_weigh_little(spark):
+    files = [(f"src/{i}.py", f"made for {prose(i, 5)}") for i in range(300)] + [("one.py", "Released for all under the MIT License")]
+    found = license_scan.own_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    texts = [set(t.lower().split()) for _, t in files]
+    weight = {w: np.log((len(files) + 1) / (sum(w in t for t in texts) + 1)) + 1 for w in texts[-1]}
+    notice = sum(weight[w] ** 2 for w in ("released", "under", "the", "mit", "license"))
+    assert [(r.path, r.license) for r in found] == [("one.py", "MIT")]
+    assert found[0].score == pytest.approx(np.sqrt(notice / sum(w ** 2 for w in weight.values())))
+
+
 EMPTY = "doc_id long, text string, lang string"
 
 

@@ -1,12 +1,13 @@
 """Every operator against a plain statement of its result on small rows.
 
-All texts here are made up for the tests.
+All texts here but the licences are made up for the tests.
 """
 
 import hashlib
 import json
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
 
@@ -226,6 +227,27 @@ def test_common_words_beside_a_notice_weigh_little(spark):
     assert found[0].score == pytest.approx(np.sqrt(notice / sum(w ** 2 for w in weight.values())))
 
 
+def test_wrapped_headers_and_licence_files(spark):
+    header = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU General "
+              "Public License as published by the Free Software Foundation{} either version {} of the License, or (at "
+              "your option) any later version.")
+    texts = dict(license_scan.license_texts())
+
+    def source(i, notice, mark, width):
+        comment = [f"{mark} Copyright (C) 2011 {prose(i, 2)}", mark, *(
+            f"{mark} {line}" for part in notice.split("\n\n") for line in [*textwrap.wrap(part, width), ""])]
+        return "\n".join([*comment, *(prose(10 * i + j, 8) for j in range(20))])
+    files = [(name, path, source(i, notice, mark, width)) for i, (name, path, notice, mark, width) in enumerate([
+        ("GPL-2.0", "a.c", header.format(";", ";", 2), " *", 70), ("GPL-3.0", "b.c", header.format(":", ",", 3), " *", 70),
+        ("GPL-2.0", "c.py", header.format(";", ";", 2), "#", 40), ("GPL-3.0", "d.bas", header.format(":", ",", 3), "REM", 50),
+        ("GPL-2.0", "e.c", "This work is licensed under the GNU General Public License, version 2.", "//", 68),
+        *((name, f"{name}.js", texts[name], "//", 72) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC"))])]
+    files += [(name, f"{name}/COPYING", f"Copyright 2011 {prose(7, 2)}\n\n{text}") for name, text in texts.items()]
+    files += [(None, f"{i}.c", prose(i, 30)) for i in range(100)]
+    found = license_scan.own_licenses(spark.createDataFrame([f[1:] for f in files], "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {path: name for name, path, _ in files if name}
+
+
 EMPTY = "doc_id long, text string, lang string"
 
 

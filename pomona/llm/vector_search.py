@@ -6,6 +6,8 @@ largest inner product is the smallest distance. Each hash table cuts Gaussian
 projections into cells. A query visits the cells around its own in the order of
 the estimated chance that they hold a neighbour, until the chances add up to the
 wanted recall; candidates of all tables are ranked by their exact inner products.
+The chances depend on how near the last neighbour is: first a common estimate,
+then each query's own last result, until the cells visited suffice for that.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ BUCKET_ROWS = 256
 SHARD_ROWS = 8192
 SAMPLE_ROWS = 2048
 CELL = 1.2
+#: In place of a cosine: visit all cells, for queries that find too few rows otherwise.
+EVERYWHERE = -1.0
 
 
 @dataclass(frozen=True)
@@ -56,28 +61,36 @@ class HashIndex:
             code = code * 64 + np.clip(cells[..., i], -32, 31).astype(np.int64) + 32
         return code
 
-    def probes(self, places: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-        """Cells to visit in one table, most promising first."""
-        spread = math.sqrt(max(1e-6, 1 - self.cosine ** 2))
+    def probes(self, places: np.ndarray, shifts: np.ndarray, cosines: list[float]) -> list[tuple[int, ...]]:
+        """Cells to visit in one table for the last of the cosines, most promising
+        first, without those visited for the cosines before."""
         enough = 1 - (1 - self.recall) ** (1 / len(self.axes))
-        ranked = []
-        for place, shift in zip(places * self.cosine, shifts):
-            low = math.floor((place - 4 * spread) / CELL + shift)
-            cells = np.arange(low, math.floor((place + 4 * spread) / CELL + shift) + 1)
-            edges = [math.erf(((c - shift) * CELL - place) / spread / math.sqrt(2)) / 2 for c in [*cells, cells[-1] + 1]]
-            ranked.append(sorted(zip(np.diff(edges).tolist(), cells.tolist()), reverse=True))
-        first = (0,) * len(ranked)
-        heap = [(-math.prod(r[0][0] for r in ranked), first, 0)]
-        visited, total = [], 0.0
-        while heap and total < enough:
-            chance, steps, moved = heapq.heappop(heap)
-            total -= chance
-            visited.append([ranked[i][s][1] for i, s in enumerate(steps)])
-            for i in range(moved, len(steps)):
-                if steps[i] + 1 < len(ranked[i]):
-                    ratio = ranked[i][steps[i] + 1][0] / max(ranked[i][steps[i]][0], 1e-300)
-                    heapq.heappush(heap, (chance * ratio, (*steps[:i], steps[i] + 1, *steps[i + 1:]), i))
-        return np.array(visited)
+        visited, new = set(), []
+        for cosine in cosines:
+            spread = math.sqrt(max(1e-6, 1 - cosine ** 2))
+            ranked = []
+            for place, shift in zip(places * cosine, shifts):
+                low = math.floor((place - 4 * spread) / CELL + shift)
+                cells = np.arange(low, math.floor((place + 4 * spread) / CELL + shift) + 1)
+                edges = [math.erf(((c - shift) * CELL - place) / spread / math.sqrt(2)) / 2 for c in [*cells, cells[-1] + 1]]
+                ranked.append(sorted(zip(np.diff(edges).tolist(), cells.tolist()), reverse=True))
+            chances = [{cell: chance for chance, cell in r} for r in ranked]
+            total = sum(math.prod(c.get(x, 0.0) for c, x in zip(chances, cell)) for cell in visited)
+            first = (0,) * len(ranked)
+            heap = [(-math.prod(r[0][0] for r in ranked), first, 0)]
+            new = []
+            while heap and total < enough:
+                chance, steps, moved = heapq.heappop(heap)
+                cell = tuple(ranked[i][s][1] for i, s in enumerate(steps))
+                if cell not in visited:
+                    total -= chance
+                    new.append(cell)
+                for i in range(moved, len(steps)):
+                    if steps[i] + 1 < len(ranked[i]):
+                        ratio = ranked[i][steps[i] + 1][0] / max(ranked[i][steps[i]][0], 1e-300)
+                        heapq.heappush(heap, (chance * ratio, (*steps[:i], steps[i] + 1, *steps[i + 1:]), i))
+            visited.update(new)
+        return new
 
 
 def _usable(vector: Column, width: int) -> Column:
@@ -119,7 +132,8 @@ def _hash_rows(index: HashIndex, queries: bool):
             owner, table, bucket = [], [], []
             for t, shifts in enumerate(index.shifts):
                 if queries:
-                    found = [index.buckets(index.probes(p, shifts)) for p in places[:, t]]
+                    found = [index.buckets(np.array(index.probes(p, shifts, c), dtype=np.int64).reshape(-1, len(shifts)))
+                             for p, c in zip(places[:, t], batch.column("tried").to_pylist())]
                 else:
                     found = index.buckets(np.floor(places[:, t] / CELL + shifts))[:, None]
                 sizes = [len(f) for f in found]
@@ -199,20 +213,47 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, key: st
     def shard(part: Column) -> Column:
         return F.pmod(F.xxhash64("table", "bucket") + part, F.lit(shards)).cast("int")
 
-    stored = (hashed.join(parts, ["table", "bucket"])
-              .withColumn("shard", shard(F.pmod(F.xxhash64("id"), "parts")))
-              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
-    asked = rows.where("asked").select("id", "vector")
-    visits = (asked.mapInArrow(_hash_rows(index, True), "id long, table int, bucket long")
-              .join(parts, ["table", "bucket"])
-              .withColumn("shard", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), shard)))
-              .groupBy("id", "table", "shard").agg(F.collect_set("bucket").alias("buckets"))
-              .join(asked, "id").withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int")))
     group = ["table", "shard", "slice"]
-    found = (visits.groupBy(*group).cogroup(stored.groupBy(*group))
-             .applyInArrow(_search(k), "query_id long, vec long, score double"))
-    best = F.slice(F.sort_array(F.collect_set(F.struct((-F.col("score")).alias("less"), "vec"))), 1, k)
-    return (found.groupBy("query_id").agg(best.alias("best"))
+
+    def visit(asked: DataFrame) -> DataFrame:
+        """The k best rows of the cells that each query visits next."""
+        everywhere = F.element_at("tried", -1) == EVERYWHERE
+        cells = (asked.where(~everywhere).mapInArrow(_hash_rows(index, True), "id long, table int, bucket long")
+                 .join(parts, ["table", "bucket"]).select("id", "table", "bucket", "parts"))
+        lost = asked.where(everywhere).select("id")
+        if not lost.isEmpty():
+            cells = cells.union(lost.crossJoin(F.broadcast(parts.where("table = 0"))))
+        cells = reliable_checkpoint(cells)
+        visits = (cells.withColumn("shard", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), shard)))
+                  .groupBy("id", "table", "shard").agg(F.collect_set("bucket").alias("buckets"))
+                  .join(asked.select("id", "vector"), "id").withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int")))
+        stored = (hashed.join(cells.select("table", "bucket", "parts").distinct(), ["table", "bucket"])
+                  .withColumn("shard", shard(F.pmod(F.xxhash64("id"), "parts")))
+                  .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
+        found = (visits.groupBy(*group).cogroup(stored.groupBy(*group))
+                 .applyInArrow(_search(k), "query_id long, vec long, score double"))
+        return found.groupBy(F.col("query_id").alias("id")).agg(
+            F.collect_set(F.struct((-F.col("score")).alias("less"), "vec")).alias("more"))
+
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
+    last, full = F.element_at("tried", -1), F.size("best") >= k
+    own = F.greatest(F.lit(-0.999), F.least(F.lit(0.999), -F.get("best", F.lit(k - 1))["less"] / (length * index.radius)))
+    following = F.when(full, own).when(last > 0, 0.0).otherwise(EVERYWHERE)
+    asked = rows.where("asked").select("id", "vector", F.array(F.lit(index.cosine)).alias("tried"),
+                                       F.expr("cast(array() as array<struct<less: double, vec: bigint>>)").alias("best"))
+    finished = []
+    while True:
+        merged = F.slice(F.sort_array(F.array_union("best", F.coalesce("more", F.array()))), 1, k)
+        state = reliable_checkpoint(
+            asked.join(visit(asked), "id", "left").withColumn("before", F.get("best", F.lit(k - 1))["less"])
+            .withColumn("best", merged).drop("more")
+            .withColumn("open", (last != EVERYWHERE) & (~full | ~F.get("best", F.lit(k - 1))["less"].eqNullSafe(F.col("before")))))
+        finished.append(state.where("not open").select("id", "best"))
+        asked = state.where("open").select("id", "vector", F.array_append("tried", following).alias("tried"), "best")
+        if asked.isEmpty():
+            break
+    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("best")))), 1, k)
+    return (reduce(DataFrame.union, finished).groupBy(F.col("id").alias("query_id")).agg(best.alias("best"))
             .select("query_id", F.posexplode("best").alias("place", "hit"))
             .select("query_id", (F.col("place") + 1).cast("int").alias("rank"), F.col("hit.vec").alias(key),
                     (-F.col("hit.less")).alias("score")))

@@ -208,6 +208,25 @@ def test_nearest_vectors(spark):
     assert found["query_id"].nunique() == 150 and hits / 3000 >= 0.9
 
 
+def test_scattered_vectors_beside_tight_groups_and_small_tables(spark):
+    draw = np.random.default_rng(3)
+    centres = draw.standard_normal((4, 16))
+    groups = np.repeat(centres, 1000, axis=0) + 0.01 * draw.standard_normal((4000, 16))
+    for vectors, first, wanted in [(np.vstack([groups, draw.standard_normal((400, 16))]), 4000, 0.9),
+                                   (draw.standard_normal((10, 16)), 0, 1.0)]:
+        frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        asked, k = range(first, len(vectors), 5), min(20, len(vectors) - 1)
+        found = vector_search.nearest_neighbours(frame, (F.col("vec_id") >= first) & (F.col("vec_id") % 5 == 0)).toPandas()
+        hits = 0
+        for query in asked:
+            scores = vectors @ vectors[query]
+            scores[query] = -np.inf
+            own = found[found["query_id"] == query]["vec_id"]
+            assert len(own) == k
+            hits += len(set(own) & set(np.argsort(-scores)[:k]))
+        assert hits >= wanted * k * len(asked)
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", prose(1, 30)), ("a/b/LICENSE.txt", "nothing"),
              ("a/y.py", "code\n# Licensed under the Apache License, Version 2.0.\n"), ("z/w.py", None), ("top.py", "")]

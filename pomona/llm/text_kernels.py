@@ -22,6 +22,8 @@ _is_word[128:] = True
 for _low, _high in (("0", "9"), ("a", "z"), ("A", "Z")):
     _is_word[ord(_low):ord(_high) + 1] = True
 IS_WORD = _is_word
+_ASCII_LOWER = np.arange(256, dtype=np.uint8)
+_ASCII_LOWER[ord("A"):ord("Z") + 1] += 32
 
 #: One random odd code per byte value, and the powers of the base by place.
 BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -89,13 +91,16 @@ def word_chunks(buffer: np.ndarray, inside: np.ndarray = IS_WORD) -> Iterator[tu
         at = end
 
 
-def hash_words(texts: list, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+def hash_words(texts: list, prefixes: tuple[int, ...] = (), ascii_case: bool = False) -> tuple[np.ndarray, ...]:
     """Hashes of all words of all texts in order, and the words per text.
 
     With ``prefixes`` a third array has one row per given length, with the
-    hashes of the words' first bytes up to that length.
+    hashes of the words' first bytes up to that length. With ``ascii_case`` only
+    the letters A to Z are lower-cased.
     """
-    buffer, ends = encode_texts(texts, lower=True)
+    buffer, ends = encode_texts(texts, lower=not ascii_case)
+    if ascii_case:
+        buffer = _ASCII_LOWER[buffer]
     hashes, heads, places = [], [], []
     for offset, piece in word_chunks(buffer):
         inside = np.flatnonzero(IS_WORD[piece])

@@ -42,7 +42,7 @@ def site(spark):
     page = ("<html><body><div class='c1'><a>Home</a> <a>Prices</a></div><div class='c2'><p>Story {0} begins in spring</p><p>and "
             "ends at {0}{0}</p></div><div class='c3'>All rights reserved by us</div></body></html>")
     rows = [(i, f"https://User@Shop.example.com:80/{i}", page.format(i)) for i in range(40)]
-    copies = "<html><body><div class='t'><p>The same long story on each page</p></div><div class='c3'>Note {}</div></body></html>"
+    copies = "<html><body><div class='t'><p>The same long story on each page</p></div><div class='c4'>Note {}</div></body></html>"
     rows += [(100 + i, f"http://copies.example.com/{i}", copies.format(i)) for i in range(30)]
     rows += [(200, "http://small.example.com/", page.format(200)), (201, None, "<p>x"), (202, "no host", None), (None, "", ""), (201, None, "<p>x")]
     return spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("site", F.lit(1)).withColumn("text", F.lit("a"))

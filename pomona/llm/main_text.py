@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pomona.llm.steps import store
 from pomona.llm.text_kernels import batch_slices
 from pomona.operators.images import ship_library
-from pomona.session import reliable_checkpoint
+from pomona.session import new_work_dir, reliable_checkpoint
 from pomona.sources.tables import read_table
 
 #: Nodes less important than this are template.
@@ -319,7 +320,8 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     ship_library(pages.sparkSession)
     rows = pages.select(F.col(key).cast("long").alias("id"), F.col(url).cast("string").alias("url"),
                         site_of(F.col(url)).alias("site"), F.col(source).alias("html"))
-    templates = reliable_checkpoint(site_templates(rows.select("site", "html")))
+    # a stored table has a known size, so that a small one is broadcast and no page is shuffled
+    templates = store(site_templates(rows.select("site", "html")), new_work_dir(pages.sparkSession, "site-templates"))
     found = rows.join(templates, "site", "left").select("id", "url", "html", "template").mapInArrow(
         _extract, "id long, url string, text string, n_chars long")
     return found.select(F.col("id").alias(key), F.col("url").alias(url), "text", "n_chars")

@@ -27,7 +27,7 @@ MIN_LETTERS = 5
 MIN_COUNT = 3
 #: A form has to be this many times as frequent as its variant.
 DOMINANCE = 2
-#: Words that the gram dictionary is made from; all words are indexed with it.
+#: About how many words the gram dictionary is made from, chosen by hash; all words are indexed with it.
 SAMPLE_WORDS = 1 << 18
 #: Grams are cut while what lies beside them is found more often than this in the sample.
 FREQUENT = 8
@@ -158,7 +158,9 @@ def near_words(words: DataFrame) -> DataFrame:
     Takes distinct words of Latin letters with their counts ``n``.
     """
     ship_library(words.sparkSession)
-    sample = words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).toPandas()["word"].tolist()
+    share = SAMPLE_WORDS / max(words.count(), SAMPLE_WORDS)
+    sampled = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = words.where(sampled).select("word").toPandas()["word"].tolist()
     listed = words.select("word", "n").mapInArrow(
         _list_words(gram_dictionary(sample)), "beside long, word string, n long, full boolean")
     a, b = listed.where("full").alias("a"), listed.alias("b")

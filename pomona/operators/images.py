@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 import numpy as np
@@ -300,6 +301,41 @@ class CheckedEncoderKernel(EncoderKernel):
                 for i, r in enumerate(scored)]
 
 
+_LOADED: dict[str, object] = {}
+
+
+class ModelKernel:
+    """Scores decoded images with a model that is known only as bytes.
+
+    ``load`` turns the bytes into a model, once per worker process; ``score`` takes the model
+    and n images as an n x size x size x 3 array of values from -1 to 1 and returns n vectors.
+    """
+
+    def __init__(self, model_broadcast, load, score, size: int = 16):
+        self.model, self.load, self.score, self.size = model_broadcast, load, score, size
+        self.name = uuid.uuid4().hex
+
+    def loaded(self):
+        if self.name not in _LOADED:
+            _LOADED.clear()
+            _LOADED[self.name] = self.load(self.model.value)
+        return _LOADED[self.name]
+
+    def __call__(self, decoded, rows):
+        ok = [i for i, (rgb, _, _) in enumerate(decoded) if rgb is not None]
+        results: list = [None] * len(decoded)
+        if not ok:
+            return results
+        images = np.stack([px.normalize(px.resize_nearest(decoded[i][0], self.size, self.size), np.float64)
+                           for i in ok]).reshape(-1, self.size, self.size, 3)
+        vectors = np.asarray(self.score(self.loaded(), images))
+        if vectors.ndim != 2 or len(vectors) != len(ok):
+            raise ValueError(f"the model returned an array of shape {vectors.shape} for {len(ok)} images")
+        for i, vector in zip(ok, vectors.astype(np.float32)):
+            results[i] = {"embedding": vector}
+        return results
+
+
 def encoder_matrix(weights: DataFrame) -> np.ndarray:
     """The encoder table (in_index, weights array) as an input x output matrix.
 

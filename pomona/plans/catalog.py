@@ -109,6 +109,7 @@ JOBS: dict[str, Callable] = {
     "scan_with_fallback": storage_jobs.scan_with_fallback,
     "storage_uri_round_trip": storage_jobs.storage_uri_round_trip,
     "export_components_csv": model_jobs.export_components_csv,
+    "collapse_photo_bursts": archive_jobs.collapse_photo_bursts,
 }
 
 

@@ -3,6 +3,10 @@ and embeddings."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,6 +150,20 @@ def embed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embeddings_of(_listing(spark, tables_dir), weights).select("path", "embedding")
 
 
+def embed_with_model(listing: DataFrame, model: bytes, score: Callable[[Any, np.ndarray], np.ndarray],
+                     load: Callable[[bytes], Any] = bytes, size: int = ENCODER_SIZE) -> DataFrame:
+    """``path`` and ``embedding`` of every current decodable file by a model of the user's own.
+
+    The job knows the model only as ``model``, its bytes. ``load`` makes a model of them once per
+    worker, and ``score`` takes that and a batch of images, n x size x size x 3 with red first
+    and values from -1 to 1, and returns n vectors of one length. The job fails if it returns
+    more or fewer. How images are batched must not matter to ``score``.
+    """
+    kernel = img.ModelKernel(listing.sparkSession.sparkContext.broadcast(model), load, score, size)
+    scored = per_version(listing, None, "embedding array<float>", batch_fn=kernel)
+    return scored.where("decoded").select("path", "embedding")
+
+
 def featurize_images(listing: DataFrame, weights: DataFrame) -> DataFrame:
     """path, label, features for every current decodable '*.jpg' file."""
     emb = embeddings_of(jpg_files(listing), weights)

@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pomona.llm.steps import store
 from pomona.llm.text_kernels import BYTE_CODES, batch_slices, encode_texts, mix, word_chunks
 from pomona.operators.images import ship_library
+from pomona.session import new_work_dir
 from pomona.sources.tables import read_table
 
 MAX_TOKENS = 4096
@@ -191,8 +193,10 @@ def number_sequences(pieces: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Sequences of one length follow each other in ``sequence_id``; the order
     within a length is that of the documents. ``offset`` is 0: a sequence
-    holds one piece.
+    holds one piece. The pieces are stored first, because sorting by range reads
+    its input twice.
     """
+    pieces = store(pieces, new_work_dir(pieces.sparkSession, "pieces"))
     order = [F.col("length").desc(), F.col(key), F.col("start"), F.col("ids_crc32")]
     return (pieces.repartitionByRange(*order).sortWithinPartitions(*order)
             .withColumn("sequence_id", F.monotonically_increasing_id())

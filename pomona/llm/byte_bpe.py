@@ -6,6 +6,8 @@ neighbours stay apart if the two are merged alone. So a nondeterministic
 machine reads bytes, guesses token ends and checks neighbours; its determinised
 states are made when first reached. A state holds the cuts still possible, and
 a token is emitted once all of them agree on it, at most one longest token later.
+The last emitted token is kept beside the state and not in it: only whether the
+next token may follow it matters, so an arc has one target for each answer.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: with a blank before them, and white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-MAX_STATES = 200_000
+MAX_STATES = 400_000
+MAX_PAIRS = 1_000_000
 MAX_KNOWN_PARTS = 500_000
 DECODE_BLOCK = 65_536
 
@@ -48,9 +51,9 @@ def merge_ranks(ranks: dict[bytes, int], data: bytes) -> list[int]:
 class BpeTransducer:
     """Deterministic encoder whose states and arcs are built on demand.
 
-    A state is (last emitted token, cuts), each cut being the tokens it has
-    beyond those emitted and the node of its unfinished token in the trie of
-    all tokens (0 between tokens).
+    A state is a tuple of cuts, each cut being the tokens it has beyond those
+    emitted and the node of its unfinished token in the trie of all tokens (0
+    between tokens).
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -69,12 +72,26 @@ class BpeTransducer:
             self._ends[node] = rank
         self._made_of: dict[int, tuple[int, int]] = {}
         self._apart: dict[tuple[int, int], bool] = {}
-        self._reset()
+        self._numbers: dict[tuple, int] = {}
+        self._states: list[tuple] = []
+        self._arcs: dict[int, tuple] = {}
+        self._number((((), 0),))
 
-    def _reset(self) -> None:
-        start = (-1, (((), 0),))
-        self._numbers, self._states = {start: 0}, [start]
-        self._arcs: dict[int, tuple[int, tuple]] = {}
+    def _number(self, cuts: tuple) -> int:
+        number = self._numbers.get(cuts)
+        if number is None:
+            number = self._numbers[cuts] = len(self._states)
+            self._states.append(cuts)
+        return number
+
+    def _forget(self, state: int) -> int:
+        """Drop all states but the first and a given one; returns its new number."""
+        kept = self._states[state]
+        self._numbers.clear()
+        self._states.clear()
+        self._arcs.clear()
+        self._number((((), 0),))
+        return self._number(kept)
 
     def _halves(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge makes a token (itself twice for a byte,
@@ -117,48 +134,58 @@ class BpeTransducer:
                 limit, right = right + 1, inner_right
         return True
 
-    def _arc(self, state: int, byte: int) -> tuple[int, tuple]:
-        last, cuts = self._states[state]
-        children, ends, apart, after = self._children, self._ends, self._apart, []
-        for done, node in cuts:
-            node = children.get(node << 8 | byte)
+    def _can_follow(self, left: int, right: int) -> bool:
+        if len(self._apart) > MAX_PAIRS:
+            self._apart.clear()
+        answer = self._apart[left, right] = self._stay_apart(left, right)
+        return answer
+
+    def _target(self, cuts: list[tuple]) -> tuple[int, tuple]:
+        """The state for some cuts, without the tokens that they agree on, and those tokens."""
+        emitted = ()
+        if all(done for done, _ in cuts):
+            emitted = tuple(os.path.commonprefix([done for done, _ in cuts]))
+            cuts = [(done[len(emitted):], node) for done, node in cuts]
+        return self._number(tuple(cuts)), emitted
+
+    def _arc(self, state: int, byte: int) -> tuple[int, int, tuple, int, tuple]:
+        """A token that may end here right after the last emitted one (-1 if none), then the next
+        state and the emitted tokens if it can't follow that, and those if it can."""
+        if len(self._states) > MAX_STATES:
+            state = self._forget(state)
+        without, with_token, asked = [], [], -1
+        for done, node in self._states[state]:
+            node = self._children.get(node << 8 | byte)
             if node is None:
                 continue
-            after.append((done, node))
-            token = ends[node]
-            if token >= 0:
-                pair = (done[-1] if done else last, token)
-                right = apart.get(pair)
-                if right is None:
-                    right = apart[pair] = self._stay_apart(*pair)
-                if right:
-                    after.append(((*done, token), 0))
-        emitted = ()
-        if all(done for done, _ in after):
-            emitted = tuple(os.path.commonprefix([done for done, _ in after]))
-            if emitted:
-                last = emitted[-1]
-                after = [(done[len(emitted):], node) for done, node in after]
-        target = (last, tuple(after))
-        number = self._numbers.get(target)
-        if number is None:
-            number = self._numbers[target] = len(self._states)
-            self._states.append(target)
-        arc = self._arcs[state << 8 | byte] = (number, emitted)
+            token, cuts = self._ends[node], [(done, node)]
+            if token >= 0 and done:
+                answer = self._apart.get((done[-1], token))
+                if self._can_follow(done[-1], token) if answer is None else answer:
+                    cuts.append(((*done, token), 0))
+            without += cuts
+            with_token += cuts
+            if token >= 0 and not done:
+                asked = token
+                with_token.append(((token,), 0))
+        no = self._target(without)
+        yes = self._target(with_token) if asked >= 0 else no
+        arc = self._arcs[state << 8 | byte] = (asked, *no, *yes)
         return arc
 
     def encode(self, data: bytes) -> list[int]:
         """Token ids of one part of a text."""
-        if len(self._states) > MAX_STATES:
-            self._reset()
-        if len(self._apart) > 2 * MAX_STATES:
-            self._apart.clear()
-        state, out, arcs = 0, [], self._arcs
+        state, last, out, arcs, apart = 0, -1, [], self._arcs, self._apart
         for byte in data:
-            state, emitted = arcs.get(state << 8 | byte) or self._arc(state, byte)
+            asked, state, emitted, other, also = arcs.get(state << 8 | byte) or self._arc(state, byte)
+            if asked >= 0:
+                answer = apart.get((last, asked))
+                if self._can_follow(last, asked) if answer is None else answer:
+                    state, emitted = other, also
             if emitted:
                 out.extend(emitted)
-        out.extend(next(done for done, node in self._states[state][1] if not node))
+                last = emitted[-1]
+        out.extend(next(done for done, node in self._states[state] if not node))
         return out
 
 
@@ -171,17 +198,19 @@ class TextCodec:
         self._bytes = {str(i): t for t, i in ranks.items()}
         self._parts: dict[str, str] = {}
 
+    def _encode_part(self, part: str) -> str:
+        numbers = ",".join(map(str, self._transducer.encode(part.encode("utf-8"))))
+        if len(self._parts) >= MAX_KNOWN_PARTS:
+            self._parts.clear()
+        if len(part) <= 64:
+            self._parts[part] = numbers
+        return numbers
+
     def encode(self, text: str) -> str:
-        known, ids = self._parts, []
-        for part in self._split.findall(text):
-            numbers = known.get(part)
-            if numbers is None:
-                if len(known) >= MAX_KNOWN_PARTS:
-                    known.clear()
-                numbers = ",".join(map(str, self._transducer.encode(part.encode("utf-8"))))
-                if len(part) <= 64:
-                    known[part] = numbers
-            ids.append(numbers)
+        parts = self._split.findall(text)
+        ids = list(map(self._parts.get, parts))
+        if None in ids:
+            ids = [self._parts.get(part) or self._encode_part(part) if n is None else n for part, n in zip(parts, ids)]
         return ",".join(ids)
 
     def decode(self, numbers: str):

@@ -120,9 +120,7 @@ def pad_or_truncate(col: Column | str, n: int, fill: float = 0.0) -> Column:
 def majority_vote(first: Column | str, second: Column | str, third: Column | str) -> Column:
     """The class two of three models agree on, else the first model's."""
     a, b, c = _c(first), _c(second), _c(third)
-    return (F.when((a == b) | (a == c), a)
-            .when(b == c, b)
-            .otherwise(a))
+    return F.when(b == c, b).otherwise(a)
 
 
 def has_nan(col: Column | str) -> Column:

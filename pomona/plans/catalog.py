@@ -110,6 +110,8 @@ JOBS: dict[str, Callable] = {
     "storage_uri_round_trip": storage_jobs.storage_uri_round_trip,
     "export_components_csv": model_jobs.export_components_csv,
     "collapse_photo_bursts": archive_jobs.collapse_photo_bursts,
+    "cross_validate_forest": model_jobs.cross_validate_forest,
+    "build_clean_training_set": image_jobs.build_clean_training_set,
 }
 
 

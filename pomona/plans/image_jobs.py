@@ -10,14 +10,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.functions.columns import label_from_path, split_of, unit_hash
+from pomona.functions.columns import canonical_label, label_from_path, split_of, unit_hash
 from pomona.operators import images as img
 from pomona.operators.combine import one_row
 from pomona.operators.features import current_labels
 from pomona.operators.listing import current_files, jpg_files
 from pomona.operators.versions import latest_per_key
 from pomona.session import new_work_dir, reliable_checkpoint
-from pomona.sources.tables import (ENCODER_WEIGHTS, IMAGE_FEATURES, IMAGE_FILES, read_table)
+from pomona.sources.tables import (CLASS_INDEX, ENCODER_WEIGHTS, IMAGE_FEATURES, IMAGE_FILES, read_table)
 
 ENCODER_SIZE = 16
 
@@ -210,6 +210,46 @@ def augment_training_images(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "pixels")
 
 
+def clean_training_files(listing: DataFrame, classes: DataFrame) -> DataFrame:
+    """``path``, ``class``, ``status`` and ``split`` of every current '*.jpg' file.
+
+    Folder names are matched with the labels of ``classes`` whatever their case and white space.
+    Of byte-identical files that are readable and have a class, all go as ``conflict`` if their
+    classes differ, else all but the first by path go as ``copy``. Only kept files have a split.
+    Bytes are compared by their SHA-256, so no file is shuffled.
+    """
+    versions = jpg_files(listing).select("path", "modificationTime", "content", F.sha2("content", 256).alias("digest"))
+    checked = img.map_images(versions, img.validity_kernel, "valid boolean, width int, height int, reason string",
+                             ["path", "modificationTime", "digest"])
+    current = latest_per_key(checked, ["path"], ["modificationTime"], ["valid", "digest"])
+    known = classes.groupBy(canonical_label("label").alias("name")).agg(F.min_by("label", "label_index").alias("class"))
+    files = reliable_checkpoint(
+        current.withColumn("name", canonical_label(label_from_path("path"))).join(F.broadcast(known), "name", "left"))
+    usable = F.col("valid") & F.col("class").isNotNull()
+    # stored, so that adaptive execution can split the files of a content with very many copies
+    contents = reliable_checkpoint(files.where(usable).groupBy("digest").agg(
+        F.min("path").alias("first"), (F.min("class") != F.max("class")).alias("mixed")))
+    status = (F.when(~F.col("valid"), "unreadable").when(F.col("class").isNull(), "unknown_class")
+              .when(F.col("mixed"), "conflict").when(F.col("path") != F.col("first"), "copy").otherwise("kept"))
+    return files.join(contents, "digest", "left").select("path", "class", status.alias("status")).withColumn(
+        "split", F.when(F.col("status") == "kept", split_of("path")))
+
+
+def build_clean_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sort the photo listing into a training set without copies, and the rest.
+
+    Writes ``<out_dir>/photos`` (the kept files with their bytes, class and split) and
+    ``<out_dir>/others`` (the other files with their status), and returns all files' status.
+    """
+    out_dir = out_dir or new_work_dir(spark, "training-set")
+    listing = _listing(spark, tables_dir)
+    sorted_files = reliable_checkpoint(clean_training_files(listing, read_table(spark, tables_dir, CLASS_INDEX)))
+    kept = sorted_files.where(F.col("status") == "kept").drop("status")
+    current_files(jpg_files(listing), columns=("modificationTime", "content")).join(kept, "path").write.parquet(f"{out_dir}/photos")
+    sorted_files.where(F.col("status") != "kept").drop("split").write.parquet(f"{out_dir}/others")
+    return sorted_files
+
+
 def dataset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counts of a run: listed files, '*.jpg' files, valid images,
     usable feature rows and their train/test split."""

@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.functions.columns import majority_vote, split_of
+from pomona.functions.columns import majority_vote, split_of, unit_hash
 from pomona.operators import models as ml
 from pomona.operators import predictions as preds
 from pomona.operators import sampling, similarity
@@ -201,6 +205,51 @@ def classify_image_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.col("rows").alias("test_rows"))
 
 
+FOREST_SETTINGS = {
+    "script": ml.ForestParams(num_trees=200, max_depth=20, min_instances=1, subsampling=1.0),
+    "notebook": ml.ForestParams(num_trees=150, max_depth=30, min_instances=2, subsampling=0.8),
+}
+
+
+def choose_forest(rows: DataFrame, settings: dict[str, ml.ForestParams], model_path: str,
+                  folds: int = 3, components: int = COMPONENTS) -> DataFrame:
+    """Choose between forest settings by cross-validation and test the best one.
+
+    ``rows`` have ``path``, ``label``, ``features`` and ``split``. Only training rows take part in
+    the folds and in the fits, class names included. Every fold is predicted by scaler, PCA and
+    forest fitted on the others. The best setting (of equals the first) is fitted again on all
+    training rows, saved at ``model_path``, loaded and tested. One row per setting:
+    ``setting``, ``cv_accuracy``, ``chosen``, ``test_accuracy``.
+    """
+    fold = F.floor(unit_hash("fold:", "path") * folds).cast("int")
+    vecs = reliable_checkpoint(training_order(ml.with_vector(rows).withColumn("fold", fold)))
+    train, test = vecs.where(F.col("split") == "train"), vecs.where(F.col("split") == "test")
+    indexer = ml.label_indexer(train)
+    k = min(components, ml.vector_length(train))
+    reduced = [StandardScaler(inputCol="vec", outputCol="scaled_vec", withMean=False, withStd=True),
+               PCA(k=k, inputCol="scaled_vec", outputCol="pca_vec")]
+    steps = Pipeline(stages=[])
+    grid = [{steps.stages: [*reduced, ml.random_forest("pca_vec", p)]} for p in settings.values()]
+    accuracy = MulticlassClassificationEvaluator(labelCol="label_index", metricName="accuracy")
+    chooser = CrossValidator(estimator=steps, estimatorParamMaps=grid, evaluator=accuracy, numFolds=folds,
+                             foldCol="fold", parallelism=2)
+    chosen = chooser.fit(indexer.transform(train))
+    chosen.bestModel.write().overwrite().save(model_path)
+    scored = ml.load_pipeline(model_path).transform(indexer.transform(test))
+    tested = scored.agg(F.avg((F.col("prediction") == F.col("label_index")).cast("double"))).first()[0]
+    scores = [float(score) for score in chosen.avgMetrics]
+    best = scores.index(max(scores))
+    return rows.sparkSession.createDataFrame(
+        [(name, score, i == best, tested if i == best else None)
+         for i, (name, score) in enumerate(zip(settings, scores))],
+        "setting string, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
+def cross_validate_forest(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """The better of two forest settings for the deep features, and its test accuracy."""
+    return choose_forest(usable_rows(spark, tables_dir), FOREST_SETTINGS, model_path or new_work_dir(spark, "forest"))
+
+
 def predict_with_saved_model(spark: SparkSession, tables_dir: str,
                              model_path: str | None = None) -> DataFrame:
     """Fit indexer, scaler, PCA and forest as one unit, save it, load it back

@@ -8,7 +8,6 @@ while a likelihood with a penalty per language does not suffer.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,6 @@ from pomona.sources.tables import read_table
 UNDETERMINED = "und"
 GRAM_BITS = 16
 TRAINING_DOCUMENTS = 4000
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -159,7 +157,7 @@ def _predict(model: LanguageModel, texts: list) -> tuple[list, np.ndarray, list]
     filled = np.flatnonzero(counts)
     full, chosen = mixture_shares(np.concatenate(scores), counts[filled])
     for i, all_shares, shares in zip(filled, full, chosen):
-        if _LETTER.search(texts[i]):
+        if any(map(str.isalpha, texts[i])):
             top = int(shares.argmax())
             names[i], score[i] = model.languages[top], min(1.0, float(all_shares[top]))
             found[i] = [model.languages[k] for k in np.argsort(-shares) if shares[k] > 0]

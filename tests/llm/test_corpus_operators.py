@@ -280,3 +280,11 @@ EMPTY = "doc_id long, text string, lang string"
 ])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], EMPTY)).count() == 0
+
+
+@pytest.mark.parametrize("text", ["½ ²", "① Ⅷ", "12 _ 3", ""])
+def test_number_signs_are_no_letters(spark, text):
+    learnt = spark.createDataFrame([("the red house", "en"), ("la casa roja", "es")], "text string, lang string")
+    model = language_id.fit_language_model(learnt)
+    row = language_id.identify_languages(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()
+    assert row.lang_pred == "und" and row.score == 0

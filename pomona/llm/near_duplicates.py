@@ -1,17 +1,20 @@
 """Near-duplicate documents: an n-gram Jaccard join through an LSH forest.
 
-Every distinct set of word shingles gets a MinHash signature, split into
-labels that are the paths of several prefix tries. Sets are candidates if they
-share a path prefix in some trie; prefixes are shortened until a pair at the
-threshold is found with the wanted probability. Candidates are then compared
-exactly, block by block, and only counts and connecting links leave a block.
+Every distinct set of word shingles gets a MinHash signature, whose labels are
+its paths through several prefix tries. Each set starts from its longest matched
+prefixes and shortens them, the least crowded first, until a partner at the
+threshold is found with the wanted probability. Sets under one prefix whose
+signatures agree too are then compared exactly, block by block, and only counts
+and connecting links leave a block.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pomona.llm.text_kernels import batch_slices, hash_words, mix
@@ -23,14 +26,14 @@ from pomona.sources.tables import read_table
 WORDS = 5
 THRESHOLD = 0.8
 TRIES = 16
-LONGEST_PREFIX = 8
+LONGEST_PREFIX = 6
 RECALL = 0.999
 BLOCK_ROWS = 512
 
 
 def prefix_length(threshold: float = THRESHOLD, tries: int = TRIES, recall: float = RECALL,
                   longest: int = LONGEST_PREFIX) -> int:
-    """The longest shared prefix that still finds a pair at the threshold.
+    """The longest shared prefix that finds a pair at the threshold if all tries use it.
 
     Starts at full labels and shortens them one hash at a time until one of the
     tries holds such a pair under a common prefix with probability ``recall``.
@@ -41,6 +44,16 @@ def prefix_length(threshold: float = THRESHOLD, tries: int = TRIES, recall: floa
     return length
 
 
+def prefix_weights(threshold: float, shortest: int, longest: int) -> list[float]:
+    """What each length adds to a trie's share in the recall, from ``shortest`` on.
+
+    Prefixes of lengths l1, l2, ... in independent tries all miss a pair at the
+    threshold with probability exp(-sum of -log(1 - threshold ** l)).
+    """
+    share = [-math.log(1 - threshold ** length) for length in range(shortest, longest + 1)] + [0.0]
+    return [a - b for a, b in zip(share, share[1:])]
+
+
 def shingle_sets(texts: list, words: int = WORDS) -> list[np.ndarray]:
     """Sorted distinct hashes of the runs of ``words`` words of every text; a
     shorter text is one run, a text without words has none."""
@@ -67,30 +80,30 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
             int(np.bitwise_xor.reduce(mix(shingles + np.uint64(0x14057B7EF767814F))).astype(np.int64)))
 
 
-def _signatures(tries: int, length: int, words: int):
+def _signatures(hashes: int, words: int):
+    """Signatures of ``hashes`` labels of 16 bits each, besides the digest of every set."""
     rng = np.random.default_rng(11)
-    factors = rng.integers(1, 2**63, tries * length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    places = np.cumprod(np.full(length, 0x9E3779B97F4A7C15, dtype=np.uint64))
+    factors = rng.integers(1, 2**63, hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches):
         for batch in batches:
             for part in batch_slices(batch, "text"):
                 sets = shingle_sets(part.column("text").to_pylist(), words)
                 digests = [_digest(s) for s in sets]
-                paths = np.zeros((len(sets), tries), dtype=np.uint64)
+                labels = np.zeros((len(sets), hashes), dtype=np.uint16)
                 for row, own in enumerate(sets):
                     if len(own):
                         lows = np.full(len(factors), 2**64 - 1, dtype=np.uint64)
                         for at in range(0, len(own), 4096):
                             block = own[at:at + 4096, None] * factors
                             np.minimum(lows, (block ^ (block >> np.uint64(32))).min(axis=0), out=lows)
-                        paths[row] = (lows.reshape(tries, length) * places).sum(axis=1)
+                        labels[row] = mix(lows).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc"), pa.array([d[0] for d in digests], pa.int64()),
                      pa.array([d[1] for d in digests], pa.int64()),
                      pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(list(mix(paths).view(np.int64)), pa.list_(pa.int64()))],
-                    names=["doc", "set_a", "set_b", "n_shingles", "paths"])
+                     pa.array([own.tobytes() for own in labels], pa.binary())],
+                    names=["doc", "set_a", "set_b", "n_shingles", "labels"])
     return sign
 
 
@@ -109,6 +122,42 @@ def _shingle_rows(words: int):
     return rows
 
 
+def _labels(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(len(column), -1)
+
+
+def _first_linked(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row is connected to by a symmetric matrix of links."""
+    n = len(linked)
+    group = np.arange(n)
+    while True:
+        better = np.minimum(group, np.where(linked, group, n).min(axis=1, initial=n))
+        better = better[better]
+        if (better == group).all():
+            return group
+        group = better
+
+
+def _agree_with_head(least: int):
+    def agree(batches):
+        for batch in batches:
+            if len(batch):
+                same = (_labels(batch.column("labels")) == _labels(batch.column("head_labels"))).sum(axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.select(["class", "head"]).columns, pa.array(same >= least)],
+                                                 names=["class", "head", "near"])
+    return agree
+
+
+def _connect_strangers(least: int):
+    def connect(table: pa.Table) -> pa.Table:
+        classes, labels = table.column("class").to_numpy(), _labels(table.column("labels"))
+        linked = np.zeros((len(classes), len(classes)), dtype=bool)
+        for row in np.flatnonzero(table.column("stranger").to_numpy()):
+            linked[row] = (labels == labels[row]).sum(axis=1) >= least
+        return pa.table({"class": classes, "head": classes[_first_linked(linked | linked.T)]})
+    return connect
+
+
 def count_links(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray,
                 threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Exact comparison of the sets of one block pair.
@@ -134,14 +183,7 @@ def count_links(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray,
     if side.any() and not side.all():
         linked &= side[:, None] != side
     np.fill_diagonal(linked, False)
-    group = np.arange(n)
-    while True:
-        low = np.where(linked, group, n).min(axis=1, initial=n)
-        better = np.minimum(group, low)
-        better = better[better]
-        if (better == group).all():
-            return linked @ copies, group
-        group = better
+    return linked @ copies, _first_linked(linked)
 
 
 def _compare(threshold: float):
@@ -156,6 +198,66 @@ def _compare(threshold: float):
     return compare
 
 
+def _block_pairs(rows: DataFrame, blocks: Column) -> DataFrame:
+    """Every row once for each pair of blocks (``low``, ``high``) that its own block ``part`` is in."""
+    return (rows.withColumn("_blocks", blocks.cast("int"))
+            .withColumn("part", F.pmod(F.xxhash64("class"), F.col("_blocks")).cast("int"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+            .withColumn("low", F.least("part", "_other")).withColumn("high", F.greatest("part", "_other"))
+            .drop("_blocks", "_other"))
+
+
+def forest_prefixes(sets: DataFrame, threshold: float, tries: int, longest: int, recall: float) -> DataFrame:
+    """The members of every trie node that some set has to search.
+
+    ``sets`` has ``class`` and ``labels``; the result has ``node``, ``class``, ``head``
+    (the node's smallest class) and ``n`` (its sets). A set may leave out prefixes
+    as long as the others reach the recall, so it leaves out the most crowded. A
+    prefix that it shares with no other set costs nothing and always counts.
+    """
+    shortest = max(1, prefix_length(threshold, tries, recall, longest) - 1)
+    weights = prefix_weights(threshold, shortest, longest)
+    spare = tries * sum(weights) + math.log(1 - recall)
+    nodes = (sets.withColumn("trie", F.explode(F.sequence(F.lit(0), F.lit(tries - 1))))
+             .withColumn("depth", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
+             .select("class", "trie", "depth", F.xxhash64("trie", F.col("labels").substr(
+                 F.col("trie") * (2 * longest) + 1, F.col("depth") * 2)).alias("node")))
+    shared = reliable_checkpoint(
+        nodes.groupBy("node").agg(F.min("class").alias("head"), F.count("*").alias("n")).where("n > 1"))
+    matched = reliable_checkpoint(nodes.join(shared, "node"))
+    crowded_first = (Window.partitionBy("class").orderBy(F.desc("n"), "depth", "trie")
+                     .rowsBetween(Window.unboundedPreceding, 0))
+    weight = F.element_at(F.array(*map(F.lit, weights)), F.col("depth") - shortest + 1)
+    searched = (matched.withColumn("left_out", F.sum(weight).over(crowded_first)).where(F.col("left_out") > spare)
+                .groupBy("class", "trie").agg(F.min_by("node", "depth").alias("node")).select("node").distinct())
+    return matched.join(searched, "node", "left_semi").select("node", "class", "head", "n")
+
+
+def forest_candidates(sets: DataFrame, threshold: float = THRESHOLD, tries: int = TRIES,
+                      longest: int = LONGEST_PREFIX, recall: float = RECALL) -> DataFrame:
+    """Links (``class``, ``head``) that connect all sets which may be similar.
+
+    Sets under one prefix are linked if so many of their labels agree as pairs at
+    the threshold have but for one in 100,000. They are compared with the first
+    set of the node; only those unlike it are compared with all others there.
+    """
+    hashes = tries * longest
+    least = math.floor(hashes * threshold - 4.5 * math.sqrt(hashes * threshold * (1 - threshold)))
+    members = reliable_checkpoint(forest_prefixes(sets, threshold, tries, longest, recall))
+    labels = sets.select("class", "labels")
+    compared = reliable_checkpoint(
+        members.where("class != head").select("class", "head").distinct().join(labels, "class")
+        .join(labels.toDF("head", "head_labels"), "head")
+        .mapInArrow(_agree_with_head(least), "class long, head long, near boolean"))
+    strangers = members.where("n > 2").join(compared.where("not near").drop("near"), ["class", "head"], "left_semi")
+    mixed = reliable_checkpoint(strangers.select("node").distinct())
+    rows = (members.join(mixed, "node").join(compared, ["class", "head"], "left").join(labels, "class")
+            .select("node", "class", "n", "labels", F.coalesce(~F.col("near"), F.lit(False)).alias("stranger")))
+    others = (_block_pairs(rows, F.ceil(F.col("n") / BLOCK_ROWS)).groupBy("node", "low", "high")
+              .applyInArrow(_connect_strangers(least), "class long, head long"))
+    return compared.where("near").drop("near").unionByName(others.where("class != head"))
+
+
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text",
                            threshold: float = THRESHOLD, words: int = WORDS, tries: int = TRIES,
                            recall: float = RECALL) -> DataFrame:
@@ -171,35 +273,26 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     spark = documents.sparkSession
     ship_library(spark)
     rows = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    length = prefix_length(threshold, tries, recall)
     signed = reliable_checkpoint(rows.mapInArrow(
-        _signatures(tries, length, words),
-        "doc long, set_a long, set_b long, n_shingles long, paths array<long>"))
+        _signatures(tries * LONGEST_PREFIX, words),
+        "doc long, set_a long, set_b long, n_shingles long, labels binary"))
     sets = reliable_checkpoint(
         signed.where("n_shingles > 0 and doc is not null").groupBy("set_a", "set_b")
-        .agg(F.min("doc").alias("class"), F.count("*").alias("copies"), F.first("paths").alias("paths")))
+        .agg(F.min("doc").alias("class"), F.count("*").alias("copies"), F.first("labels").alias("labels")))
 
-    paths = sets.select("class", F.posexplode("paths").alias("trie", "path"))
-    heads = (paths.groupBy("trie", "path").agg(F.min("class").alias("head"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    candidates = paths.join(heads, ["trie", "path"]).where("class != head").select("class", "head")
-    pools = connected_components(candidates, "class", "head")
+    pools = connected_components(forest_candidates(sets, threshold, tries, recall=recall), "class", "head")
     sizes = pools.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    members = (sets.drop("paths").join(pools, sets["class"] == pools["node"]).join(sizes, "component")
+    members = (sets.drop("labels").join(pools, sets["class"] == pools["node"]).join(sizes, "component")
                .select("class", "set_a", "set_b", "copies", F.col("component").alias("pool"), "blocks"))
     shingled = (rows.join(members, rows["doc"] == members["class"]).drop("doc")
                 .mapInArrow(_shingle_rows(words),
                             "class long, copies long, pool long, blocks int, shingles binary"))
-    block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    paired = (shingled.withColumn("part", block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
     found = reliable_checkpoint(
-        paired.groupBy("pool", "low", "high").applyInArrow(_compare(threshold), "class long, links long, head long"))
+        _block_pairs(shingled, F.col("blocks")).groupBy("pool", "low", "high").applyInArrow(_compare(threshold), "class long, links long, head long"))
 
     classes = connected_components(found.where("links > 0"), "class", "head")
     links = found.groupBy("class").agg(F.sum("links").alias("near"))
-    per_set = (sets.drop("paths").join(links, "class", "left")
+    per_set = (sets.drop("labels").join(links, "class", "left")
                .join(classes, F.col("class") == F.col("node"), "left")
                .select("set_a", "set_b", F.coalesce("component", "class").alias("class_id"),
                        (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("links")))

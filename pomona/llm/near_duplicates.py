@@ -1,11 +1,10 @@
 """Near-duplicate documents: an n-gram Jaccard join through an LSH forest.
 
 Every distinct set of word shingles gets a MinHash signature, whose labels are
-its paths through several prefix tries. Each set starts from its longest matched
-prefixes and shortens them, the least crowded first, until a partner at the
-threshold is found with the wanted probability. Sets under one prefix whose
-signatures agree too are then compared exactly, block by block, and only counts
-and connecting links leave a block.
+its paths through several prefix tries. Prefixes are shortened until a pair at
+the threshold shares one with the wanted probability. Sets under one prefix whose
+whole signatures agree well enough are then compared exactly, block by block, and
+only counts and connecting links leave a block.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.llm.text_kernels import batch_slices, hash_words, mix
@@ -33,7 +32,7 @@ BLOCK_ROWS = 512
 
 def prefix_length(threshold: float = THRESHOLD, tries: int = TRIES, recall: float = RECALL,
                   longest: int = LONGEST_PREFIX) -> int:
-    """The longest shared prefix that finds a pair at the threshold if all tries use it.
+    """The longest shared prefix that still finds a pair at the threshold.
 
     Starts at full labels and shortens them one hash at a time until one of the
     tries holds such a pair under a common prefix with probability ``recall``.
@@ -44,16 +43,6 @@ def prefix_length(threshold: float = THRESHOLD, tries: int = TRIES, recall: floa
     return length
 
 
-def prefix_weights(threshold: float, shortest: int, longest: int) -> list[float]:
-    """What each length adds to a trie's share in the recall, from ``shortest`` on.
-
-    Prefixes of lengths l1, l2, ... in independent tries all miss a pair at the
-    threshold with probability exp(-sum of -log(1 - threshold ** l)).
-    """
-    share = [-math.log(1 - threshold ** length) for length in range(shortest, longest + 1)] + [0.0]
-    return [a - b for a, b in zip(share, share[1:])]
-
-
 def shingle_sets(texts: list, words: int = WORDS) -> list[np.ndarray]:
     """Sorted distinct hashes of the runs of ``words`` words of every text; a
     shorter text is one run, a text without words has none."""
@@ -207,30 +196,15 @@ def _block_pairs(rows: DataFrame, blocks: Column) -> DataFrame:
             .drop("_blocks", "_other"))
 
 
-def forest_prefixes(sets: DataFrame, threshold: float, tries: int, longest: int, recall: float) -> DataFrame:
-    """The members of every trie node that some set has to search.
-
-    ``sets`` has ``class`` and ``labels``; the result has ``node``, ``class``, ``head``
-    (the node's smallest class) and ``n`` (its sets). A set may leave out prefixes
-    as long as the others reach the recall, so it leaves out the most crowded. A
-    prefix that it shares with no other set costs nothing and always counts.
-    """
-    shortest = max(1, prefix_length(threshold, tries, recall, longest) - 1)
-    weights = prefix_weights(threshold, shortest, longest)
-    spare = tries * sum(weights) + math.log(1 - recall)
+def forest_nodes(sets: DataFrame, length: int, tries: int, longest: int) -> DataFrame:
+    """``node``, ``class``, ``head`` (the node's smallest class) and ``n`` (its
+    sets) of all sets that share a prefix of ``length`` labels with another."""
     nodes = (sets.withColumn("trie", F.explode(F.sequence(F.lit(0), F.lit(tries - 1))))
-             .withColumn("depth", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
-             .select("class", "trie", "depth", F.xxhash64("trie", F.col("labels").substr(
-                 F.col("trie") * (2 * longest) + 1, F.col("depth") * 2)).alias("node")))
+             .select("class", F.xxhash64("trie", F.col("labels").substr(
+                 F.col("trie") * (2 * longest) + 1, F.lit(2 * length))).alias("node")))
     shared = reliable_checkpoint(
         nodes.groupBy("node").agg(F.min("class").alias("head"), F.count("*").alias("n")).where("n > 1"))
-    matched = reliable_checkpoint(nodes.join(shared, "node"))
-    crowded_first = (Window.partitionBy("class").orderBy(F.desc("n"), "depth", "trie")
-                     .rowsBetween(Window.unboundedPreceding, 0))
-    weight = F.element_at(F.array(*map(F.lit, weights)), F.col("depth") - shortest + 1)
-    searched = (matched.withColumn("left_out", F.sum(weight).over(crowded_first)).where(F.col("left_out") > spare)
-                .groupBy("class", "trie").agg(F.min_by("node", "depth").alias("node")).select("node").distinct())
-    return matched.join(searched, "node", "left_semi").select("node", "class", "head", "n")
+    return nodes.join(shared, "node")
 
 
 def forest_candidates(sets: DataFrame, threshold: float = THRESHOLD, tries: int = TRIES,
@@ -243,7 +217,8 @@ def forest_candidates(sets: DataFrame, threshold: float = THRESHOLD, tries: int
     """
     hashes = tries * longest
     least = math.floor(hashes * threshold - 4.5 * math.sqrt(hashes * threshold * (1 - threshold)))
-    members = reliable_checkpoint(forest_prefixes(sets, threshold, tries, longest, recall))
+    members = reliable_checkpoint(forest_nodes(
+        sets, prefix_length(threshold, tries, recall, longest), tries, longest))
     labels = sets.select("class", "labels")
     compared = reliable_checkpoint(
         members.where("class != head").select("class", "head").distinct().join(labels, "class")

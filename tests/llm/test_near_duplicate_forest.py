@@ -33,9 +33,3 @@ def test_related_texts_are_not_candidates_but_close_copies_are(spark):
         "class long, set_a long, set_b long, n_shingles long, labels binary")
     candidates = near_duplicates.forest_candidates(signed.select("class", "labels")).distinct().collect()
     assert {(max(r), min(r)) for r in candidates} == {(i + 1, i) for i in range(0, 600, 10)}
-
-
-def test_weights_of_prefixes_add_up_to_the_recall():
-    weights = near_duplicates.prefix_weights(0.8, 3, 6)
-    assert len(weights) == 4 and all(w > 0 for w in weights)
-    assert abs(sum(weights[1:]) - sum(near_duplicates.prefix_weights(0.8, 4, 6))) < 1e-12

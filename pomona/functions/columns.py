@@ -110,6 +110,15 @@ def euclidean_distance(a: Column | str, b: Column | str) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
+def cosine_similarity(a: Column | str, b: Column | str) -> Column:
+    """Cosine of two vectors of equal length, summed in double precision."""
+    def dot(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double")),
+                           F.lit(0.0), lambda total, v: total + v)
+    left, right = _c(a), _c(b)
+    return dot(left, right) / (F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
+
+
 def pad_or_truncate(col: Column | str, n: int, fill: float = 0.0) -> Column:
     """First n values followed by ``fill`` up to length n; NULL stays NULL."""
     c = _c(col)

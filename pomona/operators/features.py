@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pomona.functions.columns import all_zero, has_nan, pad_or_truncate
+from pomona.functions.columns import all_zero, cosine_similarity, has_nan, pad_or_truncate
 from pomona.operators.versions import latest_per_key
 
 DEEP_EXTRACTOR = "deep_v1"
@@ -44,6 +44,31 @@ def newest_rows(features: DataFrame, extractor: str = DEEP_EXTRACTOR) -> DataFra
                           ["label", "features", "run_id", "extracted_at"])
 
 
+def compare_runs(features: DataFrame, earlier: int, later: int, extractor: str = DEEP_EXTRACTOR,
+                 length: int = DEEP_LENGTH) -> DataFrame:
+    """What a later run changed, per path of either run: path, status, cosine.
+
+    ``status`` is "gained" or "lost" for paths of one run only; "repaired",
+    "broken" or "unusable" if the later, the earlier or no vector is usable;
+    "same" or "moved" if both are. ``cosine`` is given for the last two. Of
+    several rows of a path in one run the newest counts. Both runs are reduced in
+    one aggregation, so the vectors are shuffled once and null paths are one path.
+    """
+    def of_run(run: int) -> Column:
+        return F.max(F.when(F.col("run_id") == run, F.struct("extracted_at", "features")))
+
+    both = (features.where((F.col("extractor") == extractor) & F.col("run_id").isin(earlier, later))
+            .groupBy("path").agg(of_run(earlier).alias("old"), of_run(later).alias("new"))
+            .select("path", F.col("old").isNotNull().alias("had"), F.col("new").isNotNull().alias("has"),
+                    F.col("old.features").alias("old"), F.col("new.features").alias("new"))
+            .withColumn("old_usable", is_usable("old", length)).withColumn("new_usable", is_usable("new", length)))
+    usable = F.col("old_usable") & F.col("new_usable")
+    status = (F.when(~F.col("had"), "gained").when(~F.col("has"), "lost")
+              .when(usable, F.when(F.col("old") == F.col("new"), "same").otherwise("moved"))
+              .when(F.col("new_usable"), "repaired").when(F.col("old_usable"), "broken").otherwise("unusable"))
+    return both.select("path", status.alias("status"), F.when(usable, cosine_similarity("old", "new")).alias("cosine"))
+
+
 def current_feature_rows(features: DataFrame, extractor: str = DEEP_EXTRACTOR,
                          length: int = DEEP_LENGTH) -> DataFrame:
     """The usable current vector per path.

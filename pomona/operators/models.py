@@ -144,14 +144,14 @@ def top_importances(spark: SparkSession, forest_model, n: int = 20) -> DataFrame
 
 
 def prediction_pipeline(indexer_model, k: int, forest: ForestParams | None = None,
-                        vec: str = "vec") -> Pipeline:
-    """Indexer (already fitted on all labels), scaler, PCA, forest and the
-    index-to-name decoder as one unit that can be saved and reloaded."""
+                        vec: str = "vec", classifier=None) -> Pipeline:
+    """Indexer (already fitted on all labels), scaler, PCA, classifier (by default a
+    forest) and the index-to-name decoder as one unit that can be saved and reloaded."""
     return Pipeline(stages=[
         indexer_model,
         StandardScaler(inputCol=vec, outputCol="scaled_vec", withMean=False, withStd=True),
         PCA(k=k, inputCol="scaled_vec", outputCol="pca_vec"),
-        random_forest("pca_vec", forest),
+        classifier or random_forest("pca_vec", forest),
         IndexToString(inputCol="prediction", outputCol="prediction_label",
                       labels=indexer_model.labels),
     ])

@@ -24,6 +24,7 @@ JOBS: dict[str, Callable] = {
     "feature_error_policy": feature_jobs.feature_error_policy,
     "orphan_feature_rows": feature_jobs.orphan_feature_rows,
     "write_features_parquet": feature_jobs.write_features_parquet,
+    "compare_feature_runs": feature_jobs.compare_feature_runs,
     "distinct_labels": feature_jobs.distinct_labels,
     "class_ratios": feature_jobs.class_ratios,
     "class_representatives": feature_jobs.class_representatives,
@@ -102,6 +103,7 @@ JOBS: dict[str, Callable] = {
     "stream_quarantine_bad_files": stream_jobs.stream_quarantine_bad_files,
     "stream_featurize_images": stream_jobs.stream_featurize_images,
     "upsert_image_features": stream_jobs.upsert_image_features,
+    "stream_classify_photos": stream_jobs.stream_classify_photos,
     "write_run_report": report_jobs.write_run_report,
     "images_to_run_report": report_jobs.images_to_run_report,
     "handcrafted_forest_run": report_jobs.handcrafted_forest_run,

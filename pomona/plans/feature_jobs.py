@@ -67,6 +67,12 @@ def write_features_parquet(spark: SparkSession, tables_dir: str, out_path: str |
     return back
 
 
+def compare_feature_runs(spark: SparkSession, tables_dir: str, earlier: int = 2026040100017,
+                         later: int = 2026070900031) -> DataFrame:
+    """Photos gained, lost, repaired, broken or moved between two featurisation runs."""
+    return feat.compare_runs(_features(spark, tables_dir), earlier, later)
+
+
 def distinct_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.distinct_labels(usable_labels(spark, tables_dir))
 

@@ -265,6 +265,15 @@ def predict_with_saved_model(spark: SparkSession, tables_dir: str,
     return score_with_saved_model(rows, model_path)
 
 
+def save_photo_classifier(spark: SparkSession, tables_dir: str, model_path: str) -> None:
+    """Fit scaler, PCA and logistic regression on the known (training) paths and save them."""
+    known = usable_rows(spark, tables_dir).where(F.col("split") == "train")
+    rows = reliable_checkpoint(training_order(ml.with_vector(known)))
+    pipeline = ml.prediction_pipeline(ml.label_indexer(rows), min(COMPONENTS, ml.vector_length(rows)),
+                                      classifier=ml.logistic_regression("pca_vec"))
+    ml.save_pipeline(pipeline.fit(rows), model_path)
+
+
 def score_with_saved_model(rows: DataFrame, model_path: str) -> DataFrame:
     """Score rows (with a ``vec`` column) with a saved unit, without refitting."""
     loaded = ml.load_pipeline(model_path)

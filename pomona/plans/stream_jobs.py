@@ -18,9 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pomona.functions.columns import split_of
 from pomona.operators import images as img
-from pomona.operators import upsert
+from pomona.operators import models, upsert
+from pomona.operators.features import is_usable, newest_rows
 from pomona.operators.versions import latest_per_key
+from pomona.plans.model_jobs import save_photo_classifier
 from pomona.session import new_work_dir
 from pomona.sources.files import stream_table
 from pomona.sources.tables import ENCODER_WEIGHTS, IMAGE_FEATURES, IMAGE_FILES, read_table
@@ -31,6 +34,7 @@ from pomona.streaming.listing_streams import (checked_files, class_count_updates
 CLASS_COUNT_SCHEMA = "label string, files bigint, last_modified timestamp"
 QUARANTINE_SCHEMA = "path string, modificationTime timestamp, length bigint, reason string"
 PASSED_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+CLASSIFIED_SCHEMA = "path string, label string, run_id bigint, extracted_at timestamp, predicted_label string"
 FEATURE_SCHEMA = ("path string, label string, modificationTime timestamp, "
                   "features array<float>, decoded boolean")
 
@@ -148,3 +152,34 @@ def upsert_image_features(spark: SparkSession, tables_dir: str, table_dir: str |
     appended = stream_table(spark, tables_dir, IMAGE_FEATURES, max_files_per_trigger)
     run_feature_upsert(appended, table_dir, checkpoint_dir)
     return upsert.merged_table(spark, table_dir)
+
+
+def classify_arriving_photos(spark: SparkSession, tables_dir: str, model_path: str, out_dir: str,
+                             checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score the feature rows of new (held-out) paths as they arrive, with a saved model.
+
+    Returns path, label, extracted_at and predicted_label of every path's newest
+    row; the prediction is null if that row has no usable vector.
+    """
+    model = models.load_pipeline(model_path)
+
+    def score(batch: DataFrame) -> DataFrame:
+        newest = newest_rows(batch)
+        usable = is_usable("features")
+        scored = model.transform(models.with_vector(newest.where(usable)))
+        own = ["path", "label", "run_id", "extracted_at"]
+        return (scored.select(*own, F.col("prediction_label").alias("predicted_label"))
+                .unionByName(newest.where(~usable).select(*own, F.lit(None).cast("string").alias("predicted_label"))))
+
+    arriving = stream_table(spark, tables_dir, IMAGE_FEATURES, max_files_per_trigger).where(split_of("path") == "test")
+    changelog.run_until_caught_up(arriving.writeStream.foreachBatch(changelog.batch_writer(out_dir, score)),
+                                  checkpoint_dir)
+    changes = changelog.read_changes(spark, out_dir, _schema(spark, CLASSIFIED_SCHEMA))
+    return latest_per_key(changes, ["path"], ["extracted_at", "run_id"], ["label", "extracted_at", "predicted_label"])
+
+
+def stream_classify_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save a classifier on the known photos, then name the new ones as a stream."""
+    model_path = new_work_dir(spark, "photo-classifier")
+    save_photo_classifier(spark, tables_dir, model_path)
+    return classify_arriving_photos(spark, tables_dir, model_path, *_folders(spark, "classified-photos", None, None))

@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from pomona.operators import upsert
-from pomona.plans import image_jobs, listing_jobs, stream_jobs
+from pomona.functions.columns import split_of
+from pomona.operators import features, models, upsert
+from pomona.plans import image_jobs, listing_jobs, model_jobs, stream_jobs
 from pomona.sources.tables import read_table
 from rowcompare import norm, normalise_rows
 
@@ -172,3 +173,27 @@ def test_upsert_batches_equal_all_at_once(spark, tmp_path, folder):
     at_once = upsert.merge_feature_rows(None, spark.read.parquet(src))
     assert sorted((r.path, r.run_id, r.valid) for r in at_once.collect()) == \
         [(p, r, v) for p, _, r, _, v in got]
+
+
+def test_photos_classified_in_batches_equal_scoring_them_at_once(spark, sf001, tmp_path):
+    model, tables = str(tmp_path / "model"), str(tmp_path / "tables")
+    model_jobs.save_photo_classifier(spark, sf001, model)
+    staged = split_table(f"{sf001}/image_features.parquet", str(tmp_path / "staging"), 3)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        return stream_jobs.classify_arriving_photos(spark, tables, model, out, ck, max_files_per_trigger=1)
+
+    arrive(staged[:2], os.path.join(tables, "image_features.parquet"))
+    run()
+    arrive(staged[2:], os.path.join(tables, "image_features.parquet"))
+    run()
+    forget_last_commit(ck)
+    found = {r.path: (r.label, r.extracted_at, r.predicted_label) for r in run().collect()}
+
+    newest = features.newest_rows(read_table(spark, sf001, "image_features")).where(split_of("path") == "test")
+    usable = newest.where(features.is_usable("features"))
+    scored = {r.path: r.prediction_label
+              for r in models.load_pipeline(model).transform(models.with_vector(usable)).collect()}
+    assert found == {r.path: (r.label, r.extracted_at, scored.get(r.path)) for r in newest.collect()}
+    assert scored and set(scored.values()) <= {r.label for r in model_jobs.usable_rows(spark, sf001).collect()}

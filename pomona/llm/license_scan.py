@@ -1,14 +1,17 @@
 """Licences of the files of a tree, in DataFrame functions only.
 
 Runs of neighbouring lines are compared with known notices and short licence
-texts, and whole licence files with full licence texts too, by the cosine of
-sparse TF-IDF vectors. Comment marks and blank lines do not count. Files without
-a notice of their own inherit the licence file of the nearest directory above them.
+texts, and whole files with long licence texts, by the cosine of sparse TF-IDF
+vectors. A word that occurs n times counts 1 + ln n times. Comment marks and blank
+lines do not count. Files without a notice of their own inherit the licence file
+of the nearest directory above them.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +23,7 @@ THRESHOLD = 0.6
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice)([._-].*)?$"
 #: Lines of a run. A longer notice fills at least two thirds of one of them.
 RUN_LINES = (1, 2, 3, 4, 6, 9, 13, 19, 28, 40)
-#: Texts with more words are looked for in whole licence files only.
+#: Texts with more words are long: they fill a file, not a comment in it.
 RUN_WORDS = 400
 TEXTS = Path(__file__).with_name("license_texts")
 
@@ -86,7 +89,7 @@ def weigh_notices(notice_terms: list[tuple[str, list[str]]], frequency: dict[str
     """
     vectors, telling, opening = [], set(), set()
     for number, (name, own) in enumerate(notice_terms):
-        raw = {t: own.count(t) * (math.log((total + 1) / (frequency.get(t, 0) + 1)) + 1) for t in own}
+        raw = {t: (1 + math.log(own.count(t))) * (math.log((total + 1) / (frequency.get(t, 0) + 1)) + 1) for t in own}
         length = math.sqrt(sum(w * w for w in raw.values()))
         rest = 0.0
         for term, weight in sorted(raw.items(), key=lambda x: (-frequency.get(x[0], 0), x[0])):
@@ -99,6 +102,28 @@ def weigh_notices(notice_terms: list[tuple[str, list[str]]], frequency: dict[str
     return vectors, telling, opening
 
 
+def fewest_terms(vectors: list[tuple], long: set[int], threshold: float) -> dict[frozenset[str], int]:
+    """How many terms of a long text a file must have to reach the threshold with it.
+
+    The cosine is at most the length of the text's vector over the terms they share,
+    so fewer terms than its heaviest ones need for that length cannot do.
+    """
+    shares: dict[int, dict[str, float]] = {number: {} for number in long}
+    for number, _, term, share in vectors:
+        if number in long:
+            shares[number][term] = share * share
+    fewest: dict[frozenset[str], int] = {}
+    for squares in shares.values():
+        reached, count = 0.0, 0
+        for square in sorted(squares.values(), reverse=True):
+            if reached >= threshold * threshold - 1e-9:
+                break
+            reached, count = reached + square, count + 1
+        words = frozenset(squares)
+        fewest[words] = min(count, fewest.get(words, count))
+    return fewest
+
+
 def _runs(lines: Column, places: Column, telling: Column) -> Column:
     """The words of every run of lines that may hold a notice.
 
@@ -132,17 +157,28 @@ def own_licenses(files: DataFrame, threshold: float = THRESHOLD,
     frequency = {r["term"]: r["count"] for r in counted.join(F.broadcast(asked), "term").collect()}
     total = frequency.get("", 0)
     vectors, telling, opening = weigh_notices(notice_terms, frequency, total, threshold)
+    fewest = fewest_terms(vectors, {i for i, (_, own) in enumerate(notice_terms) if len(own) > RUN_WORDS}, threshold)
     shares = (spark.createDataFrame(vectors, "number int, name string, term string, share double")
               .groupBy("term").agg(F.collect_list(F.struct("number", "name", "share")).alias("shares")))
     weights = (counted.join(F.broadcast(shares), "term", "left")
                .select("term", "shares", (F.log((total + F.lit(1)) / (F.col("count") + 1)) + 1).alias("idf")))
 
     mark, begin = (F.array(*[F.lit(t) for t in sorted(words)]) for words in (telling, opening))
-    whole = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE)
+    words = F.array_distinct(terms(F.coalesce("text", F.lit(""))))
+    named = F.coalesce(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE), F.lit(False))
+
+    def looked_at(own: Column) -> Column:
+        """Whether a file is compared as a whole (true), by its runs only (false) or not at all (null)."""
+        long = [F.size(F.array_intersect(F.split(F.lit(" ".join(sorted(text))), " "), own)) >= count
+                for text, count in fewest.items()]
+        enough = F.size(own) >= min(fewest.values(), default=0)
+        return (F.when(named | (enough & reduce(or_, long, F.lit(False))), True)
+                .when(F.arrays_overlap(own, mark), False))
+
     lines = F.filter(F.transform(F.split(F.regexp_replace("text", r"(?im)^\s*(rem|dnl)\b", ""), r"\R"), terms),
                      lambda x: F.size(x) > 0)
-    runs = (files.where(F.arrays_overlap(terms(F.col("text")), mark) | (whole & F.col("text").isNotNull()))
-            .select("path", whole.alias("whole"), lines.alias("lines"))
+    runs = (files.select("path", "text", F.transform(F.array(words), looked_at)[0].alias("whole"))
+            .where("whole is not null and text is not null").select("path", "whole", lines.alias("lines"))
             .select("*", F.filter(F.transform("lines", lambda x, i: F.when(F.arrays_overlap(x, begin), i + 1)),
                                   F.isnotnull).alias("places"))
             .select("path", F.explode(F.concat(_runs(F.col("lines"), F.col("places"), mark), F.when(
@@ -150,7 +186,7 @@ def own_licenses(files: DataFrame, threshold: float = THRESHOLD,
             .select("path", F.xxhash64("words").alias("run"), "words"))
     tokens = (runs.select("run", "words").distinct().select("run", F.explode("words").alias("term"))
               .groupBy("run", "term").agg(F.count("*").alias("n")).join(weights, "term")
-              .withColumn("weight", F.col("n") * F.col("idf")))
+              .withColumn("weight", (F.log("n") + 1) * F.col("idf")))
     itself = F.array(F.struct(F.lit(-1).alias("number"), F.lit("").alias("name"), F.col("weight").alias("share")))
     products = (tokens.select("run", "weight", F.explode(F.concat(F.coalesce("shares", F.array()), itself)).alias("of"))
                 .groupBy("run", "of.number", "of.name").agg(F.sum(F.col("weight") * F.col("of.share")).alias("dot")))
@@ -171,6 +207,7 @@ def scan_licenses(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     ``license_file``, the file that a licence is inherited from. If a directory has
     several licence files the first by path counts. Null and empty texts can
     only inherit; a null path has no licence. Rows with one path share their notices.
+    Columns of ``files`` with the names of the added ones are replaced.
     """
     own = reliable_checkpoint(own_licenses(files.select("path", "text"), threshold))
     name = F.regexp_extract("path", r"([^/]*)$", 1)
@@ -182,12 +219,13 @@ def scan_licenses(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     nearest = (directories.select("directory", F.posexplode(above).alias("depth", "above")).join(granted, "above")
                .groupBy("directory").agg(F.max_by("grant", "depth").alias("grant")))
-    notices = own.select(F.col("path").alias("_path"), F.col("license").alias("_own"), F.col("score").alias("_score"))
-    inherits = F.col("_own").isNull() & F.col("grant").isNotNull()
-    return (files.join(notices, F.col("path") == F.col("_path"), "left")
-            .join(nearest, _directory(F.col("path")) == F.col("directory"), "left")
-            .select(*[files[c] for c in files.columns],
-                    F.coalesce("_own", "grant.inherited").alias("license"),
-                    F.coalesce("_score", "grant.file_score").alias("score"),
-                    F.when(F.col("_own").isNotNull(), "notice").when(inherits, "inherited").alias("basis"),
-                    F.when(inherits, F.col("grant.license_file")).alias("license_file")))
+    notices = own.select(F.col("path").alias("noticed"), F.col("license").alias("own"), F.col("score").alias("own_score"))
+    grant, has_own = nearest["grant"], notices["own"].isNotNull()
+    found = {"license": F.coalesce(notices["own"], grant["inherited"]),
+             "score": F.coalesce(notices["own_score"], grant["file_score"]),
+             "basis": F.when(has_own, "notice").when(grant.isNotNull(), "inherited"),
+             "license_file": F.when(~has_own, grant["license_file"])}
+    return (files.join(notices, files["path"] == notices["noticed"], "left")
+            .join(nearest, _directory(files["path"]) == nearest["directory"], "left")
+            .select(*[files[c] for c in files.columns if c.lower() not in found],
+                    *[column.alias(name) for name, column in found.items()]))

@@ -262,11 +262,28 @@ def test_wrapped_headers_and_licence_files(spark):
         ("GPL-2.0", "e.c", "This work is licensed under the GNU General Public License, version 2.", "//", 68),
         *((name, f"{name}.js", texts[name], "//", 72) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC"))])]
     files += [(name, f"{name}/COPYING", f"Copyright 2011 {prose(7, 2)}\n\n{text}") for name, text in texts.items()]
+    files += [(name, f"docs/{name}.txt", text) for name, text in texts.items()]
     files += [(None, f"{i}.c", prose(i, 30)) for i in range(100)]
     found = license_scan.own_licenses(spark.createDataFrame([f[1:] for f in files], "path string, text string")).collect()
     assert {r.path: r.license for r in found} == {path: name for name, path, _ in files if name}
 
 
+def test_long_licences_take_more_than_common_english_words(spark):
+    words = sorted(set(" ".join(dict(license_scan.license_texts()).values()).split()), key=len)[:150]
+    draw = random.Random(4)
+    files = [(f"{i}.txt", " ".join(draw.choices(words, k=3000))) for i in range(20)]
+    assert license_scan.own_licenses(spark.createDataFrame(files, "path string, text string")).count() == 0
+
+
+def test_columns_named_like_the_steps_of_the_scan(spark):
+    row = ("a/LICENSE", "Released under the MIT License.", "d", 1, "n", "old", "w")
+    files = spark.createDataFrame([row, row, (None, None, *row[2:])], "path string, text string, directory string, grant int, "
+                                                       "noticed string, license string, whole string")
+    found = license_scan.scan_licenses(files)
+    assert found.columns == ["path", "text", "directory", "grant", "noticed", "whole", "license", "score", "basis", "license_file"]
+    assert [r.license for r in found.orderBy("path").collect()] == [None, "MIT", "MIT"]
+
+
 EMPTY = "doc_id long, text string, lang string"
 
 

@@ -184,6 +184,7 @@ def own_licenses(files: DataFrame, threshold: float = THRESHOLD,
             .select("path", F.explode(F.concat(_runs(F.col("lines"), F.col("places"), mark), F.when(
                 F.col("whole"), F.array(F.flatten("lines"))).otherwise(F.array()))).alias("words"))
             .select("path", F.xxhash64("words").alias("run"), "words"))
+    runs = reliable_checkpoint(runs)
     tokens = (runs.select("run", "words").distinct().select("run", F.explode("words").alias("term"))
               .groupBy("run", "term").agg(F.count("*").alias("n")).join(weights, "term")
               .withColumn("weight", (F.log("n") + 1) * F.col("idf")))

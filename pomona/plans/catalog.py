@@ -104,6 +104,7 @@ JOBS: dict[str, Callable] = {
     "stream_featurize_images": stream_jobs.stream_featurize_images,
     "upsert_image_features": stream_jobs.upsert_image_features,
     "stream_classify_photos": stream_jobs.stream_classify_photos,
+    "stream_upsert_lag": stream_jobs.stream_upsert_lag,
     "write_run_report": report_jobs.write_run_report,
     "images_to_run_report": report_jobs.images_to_run_report,
     "handcrafted_forest_run": report_jobs.handcrafted_forest_run,

@@ -35,6 +35,7 @@ CLASS_COUNT_SCHEMA = "label string, files bigint, last_modified timestamp"
 QUARANTINE_SCHEMA = "path string, modificationTime timestamp, length bigint, reason string"
 PASSED_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 CLASSIFIED_SCHEMA = "path string, label string, run_id bigint, extracted_at timestamp, predicted_label string"
+MERGE_LOG_SCHEMA = "path string, extracted_at timestamp, digest bigint"
 FEATURE_SCHEMA = ("path string, label string, modificationTime timestamp, "
                   "features array<float>, decoded boolean")
 
@@ -154,6 +155,28 @@ def upsert_image_features(spark: SparkSession, tables_dir: str, table_dir: str |
     return upsert.merged_table(spark, table_dir)
 
 
+def stream_upsert_lag(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
+                      checkpoint_dir: str | None = None, log_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge the appended feature rows as ``upsert_image_features`` does, and report per day of
+    extraction how much was merged and how far it lies behind: batch_day, rows_merged,
+    paths_replaced, seconds_behind.
+
+    Every batch overwrites its own part of the log, so one that is merged again after a stop
+    counts once."""
+    table_dir, checkpoint_dir = _folders(spark, "merged-features", table_dir, checkpoint_dir)
+    log_dir = log_dir or new_work_dir(spark, "merge-log")
+    merge, write_log = upsert.merge_into(table_dir), changelog.batch_writer(log_dir, upsert.merge_log_rows)
+
+    def merge_and_log(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, batch_id)
+        write_log(batch, batch_id)
+
+    appended = stream_table(spark, tables_dir, IMAGE_FEATURES, max_files_per_trigger)
+    changelog.run_until_caught_up(appended.writeStream.foreachBatch(merge_and_log), checkpoint_dir)
+    return upsert.merge_lag(changelog.read_changes(spark, log_dir, _schema(spark, MERGE_LOG_SCHEMA)))
+
+
 def classify_arriving_photos(spark: SparkSession, tables_dir: str, model_path: str, out_dir: str,
                              checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score the feature rows of new (held-out) paths as they arrive, with a saved model.

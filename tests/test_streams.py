@@ -9,6 +9,7 @@ change the result.
 
 import os
 import shutil
+from datetime import datetime
 
 import duckdb
 import numpy as np
@@ -18,6 +19,7 @@ import pytest
 from pomona.functions.columns import split_of
 from pomona.operators import features, models, upsert
 from pomona.plans import image_jobs, listing_jobs, model_jobs, stream_jobs
+from pomona.plans.catalog import reference_sql
 from pomona.sources.tables import read_table
 from rowcompare import norm, normalise_rows
 
@@ -175,6 +177,45 @@ def test_upsert_batches_equal_all_at_once(spark, tmp_path, folder):
         [(p, r, v) for p, _, r, _, v in got]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merge_lag_counts_every_day_once_across_restarts(spark, tmp_path, folder):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], folder, "image_features.parquet")
+    staged = split_table(src, str(tmp_path / "staging"), 3)
+    tables = str(tmp_path / "tables")
+    folders = [str(tmp_path / name) for name in ("merged", "ck", "log")]
+
+    def run():
+        return stream_jobs.stream_upsert_lag(spark, tables, *folders, max_files_per_trigger=1)
+
+    arrive(staged[:1], os.path.join(tables, "image_features.parquet"))
+    run()
+    arrive(staged[1:], os.path.join(tables, "image_features.parquet"))
+    run()
+    forget_last_commit(folders[1])
+    found = run().collect()
+    duckdb.sql(f"CREATE OR REPLACE TEMP VIEW image_features AS FROM read_parquet('{src}')")
+    assert sorted(normalise_rows(found)) == sorted(normalise_rows(duckdb.sql(reference_sql("stream_upsert_lag")).fetchall()))
+    days = dict(duckdb.sql("SELECT CAST(extracted_at AS DATE), count(DISTINCT path) FROM image_features "
+                           "WHERE extractor = 'deep_v1' GROUP BY 1").fetchall())
+    assert sum(days[r.batch_day] - r.paths_replaced for r in found) == upsert.merged_table(spark, folders[0]).count()
+
+
+def test_a_merged_row_rewrites_only_its_bucket(spark, tmp_path):
+    schema = "path string, label string, features array<float>, extractor string, run_id long, extracted_at timestamp"
+    table = str(tmp_path / "merged")
+    merge = upsert.merge_into(table, length=2, buckets=5)
+    day = datetime(2026, 4, 1)
+    rows = [(f"p{i}", "a", [1.0, 2.0], "deep_v1", 1, day) for i in range(60)] + [(None, "a", None, "deep_v1", 1, day)]
+    merge(spark.createDataFrame(rows, schema), 0)
+    merge(spark.createDataFrame([("p7", "b", [0.0, 0.0], "deep_v1", 2, day)], schema), 1)
+    merge(spark.createDataFrame([("p7", "c", [1.0, 1.0], "other", 3, day)], schema), 2)
+    folders = upsert.bucket_folders(spark, table)
+    assert sorted(folders) == [0, 1, 2, 3, 4]
+    assert sorted(f.split("/version=")[1][0] for f in folders.values()) == ["0", "0", "0", "0", "1"]
+    found = {r.path: (r.label, r.valid) for r in upsert.merged_table(spark, table).collect()}
+    assert found == {**{p: ("a", v is not None) for p, _, v, *_ in rows}, "p7": ("b", False)}
+
+
 def test_photos_classified_in_batches_equal_scoring_them_at_once(spark, sf001, tmp_path):
     model, tables = str(tmp_path / "model"), str(tmp_path / "tables")
     model_jobs.save_photo_classifier(spark, sf001, model)

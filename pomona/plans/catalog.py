@@ -106,6 +106,7 @@ JOBS: dict[str, Callable] = {
     "stream_classify_photos": stream_jobs.stream_classify_photos,
     "stream_upsert_lag": stream_jobs.stream_upsert_lag,
     "write_run_report": report_jobs.write_run_report,
+    "class_scorecard": report_jobs.class_scorecard,
     "images_to_run_report": report_jobs.images_to_run_report,
     "handcrafted_forest_run": report_jobs.handcrafted_forest_run,
     "approx_nearest_neighbours": feature_jobs.approx_nearest_neighbours,

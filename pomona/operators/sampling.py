@@ -114,6 +114,9 @@ def ranked_within(rows: DataFrame, label: str, order_cols: list[str]) -> DataFra
             .drop("_pid", "_mid", "_start", "_offset"))
 
 
+COPY_BLOCK = 10_000
+
+
 def rebalance(rows: DataFrame, label: str = "label", key: str = "path",
               salt: str = "rebalance:", target: str = "max") -> DataFrame:
     """Resample every class to exactly the size of the largest ('max') or the
@@ -130,7 +133,10 @@ def rebalance(rows: DataFrame, label: str = "label", key: str = "path",
     positioned = class_positions(rows, label, key, salt)
     joined = positioned.join(sizes, label)
     copies = (F.floor(F.col("_m") / F.col("_n"))
-              + F.when(F.col("_pos") <= F.col("_m") % F.col("_n"), 1).otherwise(0)).cast("int")
+              + F.when(F.col("_pos") <= F.col("_m") % F.col("_n"), 1).otherwise(0))
     with_copies = joined.withColumn("_copies", copies).where(F.col("_copies") > 0)
-    exploded = with_copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return exploded.drop("_pos", "_n", "_m", "_copies")
+    # a row of a rare class can need very many copies: number them in blocks, not in one array
+    blocks = with_copies.withColumn("_first", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies", F.lit(COPY_BLOCK))))
+    last = F.least(F.col("_copies"), F.col("_first") + COPY_BLOCK - 1)
+    exploded = blocks.withColumn("copy", F.explode(F.sequence(F.col("_first").cast("int"), last.cast("int"))))
+    return exploded.drop("_pos", "_n", "_m", "_copies", "_first")

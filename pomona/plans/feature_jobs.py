@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pomona.operators import features as feat
 from pomona.operators import neighbours, sampling, similarity
 from pomona.operators.listing import scan_jpg_files
-from pomona.session import new_work_dir
+from pomona.session import new_work_dir, reliable_checkpoint
 from pomona.sources.tables import (CLASS_INDEX, IMAGE_FEATURES, IMAGE_FILES, read_table)
 
 
@@ -154,7 +154,7 @@ def attach_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     a semi-join on those paths before its bytes are carried anywhere.
     """
     from pomona.operators.listing import current_files
-    pairs = nearest_other_class(spark, tables_dir)
+    pairs = reliable_checkpoint(nearest_other_class(spark, tables_dir))  # read four times below
     listing = read_table(spark, tables_dir, IMAGE_FILES)
     wanted = (pairs.select(F.col("probe_path").alias("path"))
               .union(pairs.select(F.col("neighbour_path").alias("path"))).distinct())

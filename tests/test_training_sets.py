@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from pomona.operators.models import ForestParams, load_pipeline
+from pomona.operators.sampling import rebalance
 from pomona.plans.image_jobs import clean_training_files
 from pomona.plans.model_jobs import choose_forest
 from pomona.sources.png import encode_png
@@ -45,3 +46,9 @@ def test_better_forest_is_chosen_and_test_rows_influence_nothing(spark, tmp_path
     second = {r.setting: r for r in choose_forest(spark.createDataFrame(changed, schema), settings, f"{tmp_path}/2", components=4).collect()}
     assert [second[s].cv_accuracy for s in settings] == pytest.approx([first[s].cv_accuracy for s in settings])
     assert second["forest"].test_accuracy == 0
+
+
+def test_rare_rows_get_very_many_copies(spark):
+    rows = spark.range(25_001).selectExpr("if(id = 0, 'rare', 'common') AS label", "cast(id AS string) AS path")
+    copies = rebalance(rows).where("label = 'rare'").agg({"copy": "max", "*": "count"}).first()
+    assert tuple(copies) == (25_000, 25_000)

@@ -4,9 +4,12 @@ import random
 import time
 
 import pytest
+from pyspark.ml.feature import PCA
 from pyspark.ml.linalg import Vectors
 
 from pomona.operators.forest import RandomForest, RandomForestModel
+from pomona.operators.models import ForestParams
+from pomona.plans.model_jobs import choose_forest
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +56,14 @@ def test_saved_forest_predicts_the_same(classes, tmp_path):
     loaded = RandomForestModel.load(f"{tmp_path}/forest")
     before, after = ({r.id: r.guess for r in m.transform(classes).collect()} for m in (model, loaded))
     assert before == after and len(before) == 900
+
+
+def test_fold_reduction_is_shared_by_the_settings(spark, tmp_path, monkeypatch):
+    fits = []
+    fit = PCA.fit
+    monkeypatch.setattr(PCA, "fit", lambda self, *rest: fits.append(1) or fit(self, *rest))
+    rows = [(f"p{i}", "abc"[i % 3], [float(i % 3 == j) + i % 7 / 50 for j in range(4)], "test" if i % 5 == 0 else "train") for i in range(90)]
+    settings = {name: ForestParams(num_trees=3, max_depth=depth) for name, depth in (("low", 1), ("middle", 2), ("high", 3))}
+    choose_forest(spark.createDataFrame(rows, "path string, label string, features array<double>, split string"),
+                  settings, f"{tmp_path}/model", folds=2, components=2)
+    assert len(fits) == 2 + 1

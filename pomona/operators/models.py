@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pomona.operators.forest import RandomForest
+from pomona.operators.pca import PrincipalComponents
 
 SEED = 42
 
@@ -48,7 +49,7 @@ def fit_pca(rows: DataFrame, k: int, vec: str = "scaled_vec", out: str = "pca_ve
     """Top-k principal components of the covariance of ``vec``; k is clamped
     to the vector length."""
     n = vector_length(rows, vec)
-    return PCA(k=min(k, n), inputCol=vec, outputCol=out).fit(rows)
+    return PrincipalComponents(k=min(k, n), inputCol=vec, outputCol=out).fit(rows)
 
 
 def component_signs(pca_model) -> list[float]:

@@ -58,6 +58,11 @@ def test_saved_forest_predicts_the_same(classes, tmp_path):
     assert before == after and len(before) == 900
 
 
+def test_trees_are_dealt_to_several_tasks_per_core(spark, classes):
+    model = RandomForest(numTrees=40, maxDepth=3, seed=3).fit(classes)
+    assert model.nodes.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_fold_reduction_is_shared_by_the_settings(spark, tmp_path, monkeypatch):
     fits = []
     fit = PCA.fit

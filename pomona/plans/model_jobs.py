@@ -177,13 +177,15 @@ def top_feature_importances(spark: SparkSession, tables_dir: str, n: int = 20) -
 
 
 def ensemble_predictions(red: Reduced, forest: ml.ForestParams | None = None) -> DataFrame:
-    """Forest, logistic regression and tree fitted on the training rows and
+    """Forest, logistic regression and tree fitted side by side on the training rows and
     applied in sequence to the test rows, then the two-of-three vote; one
     table, no joins."""
     train = _train(red)
-    rf = ml.random_forest("pca_vec", forest, prediction="rf_pred").fit(train)
-    lr = ml.logistic_regression("pca_vec", prediction="lr_pred").fit(train)
-    dt = ml.decision_tree("pca_vec", prediction="dt_pred").fit(train)
+    classifiers = [ml.random_forest("pca_vec", forest, prediction="rf_pred"),
+                   ml.logistic_regression("pca_vec", prediction="lr_pred"),
+                   ml.decision_tree("pca_vec", prediction="dt_pred")]
+    with ThreadPool(len(classifiers)) as pool:
+        rf, lr, dt = pool.map(inheritable_thread_target(train.sparkSession)(lambda c: c.fit(train)), classifiers, chunksize=1)
     scored = dt.transform(lr.transform(rf.transform(_test(red))))
     return scored.select("path", "label", "label_index", "rf_pred", "lr_pred", "dt_pred",
                          majority_vote("rf_pred", "lr_pred", "dt_pred").alias("vote_pred"))

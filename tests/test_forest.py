@@ -1,15 +1,17 @@
 """The forest classifier. All features are made up for the tests."""
 
 import random
+import threading
 import time
 
 import pytest
+from pyspark.ml import Estimator
 from pyspark.ml.feature import PCA
 from pyspark.ml.linalg import Vectors
 
 from pomona.operators.forest import RandomForest, RandomForestModel
 from pomona.operators.models import ForestParams
-from pomona.plans.model_jobs import choose_forest
+from pomona.plans.model_jobs import Reduced, choose_forest, ensemble_predictions
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,16 @@ def test_trees_are_dealt_to_several_tasks_per_core(spark, classes):
     assert model.nodes.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
 
 
+def test_classifiers_of_a_vote_are_fitted_side_by_side(classes, monkeypatch):
+    together = threading.Barrier(3)
+    fit = Estimator.fit
+    monkeypatch.setattr(Estimator, "fit", lambda self, *rest: together.wait(60) >= 0 and fit(self, *rest))
+    table = classes.selectExpr("string(id) path", "string(label) label", "if(id % 5 = 0, 'test', 'train') split",
+                               "label % 3 label_index", "features pca_vec")
+    scored = ensemble_predictions(Reduced(table, None, 9), ForestParams(num_trees=3, max_depth=4))
+    assert scored.count() == 180 and not together.broken
+
+
 def test_fold_reduction_is_shared_by_the_settings(spark, tmp_path, monkeypatch):
     fits = []
     fit = PCA.fit

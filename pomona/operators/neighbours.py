@@ -7,6 +7,11 @@ that share a leaf are close along many random directions, so a row's true
 neighbours share a leaf with it in most trees. Candidates from all trees
 are scored with exact Euclidean distances and the k best are kept.
 
+Whole vectors are by far the most data, so they are not moved for every tree:
+``SHARED`` trees have their first splits in common, and where these end, at
+nodes of a few hundred to two thousand rows, all rows of a node are compared. That covers
+whatever leaves the trees would have below, for one move of the vectors.
+
 Everything is a Spark plan:
 
 * tree building works on a ``sketch`` of each vector (its product with a
@@ -19,8 +24,8 @@ Everything is a Spark plan:
   checkpoint that cuts the lineage;
 * median ties are split by a hash of the row key, so repeated vectors and
   a class holding a large share of the rows still split evenly;
-* leaves are bounded by construction (below ``2 * leaf_size`` rows), and
-  each leaf is searched with one NumPy distance matrix inside
+* nodes are bounded by construction (below ``2 * LEAVES * leaf_size`` rows), and
+  each is searched with NumPy, some rows at a time, inside
   ``applyInPandas``; no group of unbounded size is ever gathered.
 """
 
@@ -38,6 +43,9 @@ from pomona.operators.images import ship_library
 from pomona.session import reliable_checkpoint
 
 NEIGHBOUR_SCHEMA = "path string, neighbour_path string, distance double"
+SHARED = 4
+LEAVES = 16
+ROWS_AT_ONCE = 128
 
 
 def sketch_matrix(dim: int, width: int, seed: int) -> np.ndarray:
@@ -86,8 +94,8 @@ def forest_leaves(rows: DataFrame, key: str, trees: int, leaf_size: int, width:
     """(tree, node, key) for every row and tree: the leaf holding the row.
 
     ``rows`` has ``key`` and ``sketch``. Node ids are heap-numbered (root 1,
-    children 2n and 2n+1). Adaptive execution chooses how to join the
-    medians from their measured size.
+    children 2n and 2n+1). The medians, one per node, are broadcast, so that
+    the sketches stay where they are.
     """
     n = rows.count()
     levels = max(0, math.floor(math.log2(max(n, 1) / leaf_size)))
@@ -107,35 +115,45 @@ def forest_leaves(rows: DataFrame, key: str, trees: int, leaf_size: int, width:
         child = F.when(F.col("_median").isNull(), F.col("node")) \
             .otherwise(F.col("node") * 2 + right.cast("bigint"))
         state = reliable_checkpoint(
-            projected.join(medians, ["tree", "node"], "left")
+            projected.join(F.broadcast(medians), ["tree", "node"], "left")
             .select("tree", child.alias("node"), key, "sketch"))
     return state.select("tree", "node", key)
 
 
 class LeafSearch:
-    """``applyInPandas`` function: exact k nearest rows within one leaf."""
+    """``applyInPandas`` function: exact k nearest rows within one node, ties by smaller key."""
 
     def __init__(self, k: int, key: str, vector: str):
         self.k, self.key, self.vector = k, key, vector
 
     def __call__(self, leaf: pd.DataFrame) -> pd.DataFrame:
+        leaf = leaf.sort_values(self.key)
         keys = leaf[self.key].to_numpy()
         x = np.stack(leaf[self.vector].to_numpy()).astype(np.float64)
         b = len(keys)
         if b < 2:
             return pd.DataFrame({"path": [], "neighbour_path": [], "distance": []})
         sq = np.einsum("ij,ij->i", x, x)
-        d2 = sq[:, None] + sq[None, :] - 2.0 * (x @ x.T)
-        np.fill_diagonal(d2, np.inf)
+        # the fast distance form is inexact: what it cannot tell apart counts as equal
+        unit = max(sq.max(), np.finfo(float).tiny) * 1e-12
         take = min(self.k, b - 1)
         # A few spare candidates absorb rounding in the fast distance form.
         spare = min(b - 1, take + 4)
-        idx = np.argpartition(d2, spare - 1, axis=1)[:, :spare]
-        rows = np.repeat(np.arange(b), spare)
-        cols = idx.ravel()
-        exact = np.sqrt(((x[rows] - x[cols]) ** 2).sum(axis=1))
-        return pd.DataFrame({"path": keys[rows], "neighbour_path": keys[cols],
-                             "distance": exact})
+        parts = []
+        for at in range(0, b, ROWS_AT_ONCE):
+            some = x[at:at + ROWS_AT_ONCE]
+            here = np.arange(len(some))
+            d2 = sq[at:at + len(some), None] + sq - 2.0 * (some @ x.T)
+            near = np.rint(d2.clip(min=0) / unit) * b + np.arange(b)
+            near[here, at + here] = np.inf
+            cols = np.sort(np.argpartition(near, spare - 1, axis=1)[:, :spare], axis=1)
+            exact = np.sqrt(((some[:, None] - x[cols]) ** 2).sum(axis=2))
+            best = np.argsort(exact, axis=1, kind="stable")[:, :take]
+            parts.append(pd.DataFrame({
+                "path": np.repeat(keys[at:at + len(some)], take),
+                "neighbour_path": keys[np.take_along_axis(cols, best, axis=1).ravel()],
+                "distance": np.take_along_axis(exact, best, axis=1).ravel()}))
+        return pd.concat(parts)
 
 
 def leaf_search(k: int, key: str, vector: str):
@@ -167,11 +185,12 @@ def approx_nearest_neighbours(rows: DataFrame, k: int = 10, key: str = "path",
             [], "path string, rank int, neighbour_path string, distance double")
     matrix = sketch_matrix(dim_row.d, sketch_width, seed)
     sketched = with_sketch(vectors, key, vector, matrix)
-    leaves = forest_leaves(sketched, key, trees, leaf_size, sketch_width, seed)
+    leaves = forest_leaves(sketched, key, math.ceil(trees / SHARED), LEAVES * leaf_size, sketch_width, seed)
     members = leaves.join(vectors, key)
     found = (members.groupBy("tree", "node")
              .applyInPandas(leaf_search(k, key, vector), NEIGHBOUR_SCHEMA))
-    unique = found.groupBy("path", "neighbour_path").agg(F.min("distance").alias("distance"))
+    # dealt by row once, for both the aggregate and the ranks
+    unique = found.repartition("path").groupBy("path", "neighbour_path").agg(F.min("distance").alias("distance"))
     order = Window.partitionBy("path").orderBy("distance", "neighbour_path")
     return (unique.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)

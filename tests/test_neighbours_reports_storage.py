@@ -76,6 +76,24 @@ def test_forest_small_input_is_exact(spark):
         assert r.distance == pytest.approx(truth[r.path][r.rank - 1][1], abs=1e-9)
 
 
+def test_vectors_are_moved_once_for_several_trees(spark, monkeypatch):
+    dealt = []
+    leaves = neighbours.forest_leaves
+    monkeypatch.setattr(neighbours, "forest_leaves", lambda *a: dealt.append(leaves(*a)) or dealt[-1])
+    keys, x = planted_rows(n=300, dim=8)
+    df = spark.createDataFrame([(k, [float(v) for v in row]) for k, row in zip(keys, x)],
+                               "path string, features array<double>")
+    got = neighbours.approx_nearest_neighbours(df, k=5, trees=8, leaf_size=8)
+    assert got.count() == 5 * len(keys)
+    assert dealt[0].count() == 2 * len(keys)
+
+
+def test_of_many_copies_the_first_are_neighbours(spark):
+    df = spark.range(40).selectExpr("format_string('copy%02d', id) path", "array(0.3D, 1.7D, 2.9D) features")
+    got = neighbours.approx_nearest_neighbours(df, k=3).where("path = 'copy20'").orderBy("rank").collect()
+    assert [r.neighbour_path for r in got] == ["copy00", "copy01", "copy02"]
+
+
 def test_neighbour_job_on_tables(spark, sf001):
     got = feature_jobs.approx_nearest_neighbours(spark, sf001).collect()
     usable = feature_jobs.usable_features(spark, sf001).count()

@@ -6,12 +6,13 @@ import time
 
 import pytest
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA
 from pyspark.ml.linalg import Vectors
 
 from pomona.operators.forest import RandomForest, RandomForestModel
-from pomona.operators.models import ForestParams
-from pomona.plans.model_jobs import Reduced, choose_forest, ensemble_predictions
+from pomona.operators.models import ForestParams, decision_tree, logistic_regression
+from pomona.plans.model_jobs import Reduced, choose_forest, ensemble_predictions, training_order
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +85,24 @@ def test_fold_reduction_is_shared_by_the_settings(spark, tmp_path, monkeypatch):
     choose_forest(spark.createDataFrame(rows, "path string, label string, features array<double>, split string"),
                   settings, f"{tmp_path}/model", folds=2, components=2)
     assert len(fits) == 2 + 1
+
+
+def test_few_rows_are_trained_on_in_few_partitions(spark, classes, monkeypatch):
+    partitions = []
+    fit = LogisticRegression._fit
+    monkeypatch.setattr(LogisticRegression, "_fit", lambda self, rows: partitions.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = training_order(classes.selectExpr("string(id) path", "label % 3 label_index", "features"))
+        assert rows.rdd.getNumPartitions() == 8
+        logistic_regression("features").fit(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert partitions == [1]
+
+
+def test_a_single_tree_looks_at_every_feature(classes):
+    rows = classes.selectExpr("features", "double(label >= 72) label_index")
+    root = decision_tree("features").fit(rows).nodes.where("node = 1").first()
+    assert root.feature == 0 and 5 < root.threshold < 6

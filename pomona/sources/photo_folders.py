@@ -31,6 +31,15 @@ def _folder_uri(spark: SparkSession, root: str) -> str:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
 
 
+def _gathered(photos: DataFrame) -> DataFrame:
+    """Rows of photo files in fewer tasks and, once written, in fewer files.
+
+    Spark packs only some 30 small files into a partition. A task here takes up to 16 of these one after
+    another, so that it holds no more at once than before.
+    """
+    return photos.coalesce(max(4 * photos.sparkSession.sparkContext.defaultParallelism, photos.rdd.getNumPartitions() // 16))
+
+
 def _listed_path(spark: SparkSession, path: Column, root: str, listed_as: str | None) -> Column:
     """The path of a file, as if ``root`` were at ``listed_as``."""
     if listed_as is None:
@@ -48,7 +57,7 @@ def list_photo_folder(spark: SparkSession, root: str, glob: str | None = None,
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob or any_case_glob()).load(root))
     path = _listed_path(spark, F.col("path"), root, listed_as)
-    return files.select(path.alias("path"), label_from_path(path).alias("label"), "length")
+    return _gathered(files.select(path.alias("path"), label_from_path(path).alias("label"), "length"))
 
 
 def _rgb(data: bytes, height: int, width: int, channels: int) -> np.ndarray:
@@ -86,7 +95,7 @@ def map_photo_folder(spark: SparkSession, root: str, fn: Callable[[list[np.ndarr
                     ["path", *schema.names])
 
     found = rows.mapInArrow(apply, f"path string, {out}")
-    return found.select("path", label_from_path("path").alias("label"), *names.names)
+    return _gathered(found.select("path", label_from_path("path").alias("label"), *names.names))
 
 
 def _pixel_rows(photos: list[np.ndarray]) -> dict[str, list]:

@@ -63,6 +63,19 @@ def test_listing_names_files_that_do_not_decode(spark, photos):
     assert names == {Path(n).name for n in photos[1]} | {"upload.jpg", "cut.png"}
 
 
+def test_many_small_files_are_read_in_few_tasks(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(most + 8):
+        (tmp_path / f"{i}.png").write_bytes(encode_png(np.full((2, 2, 3), i % 256, dtype=np.uint8)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        for rows in (list_photo_folder(spark, str(tmp_path)), read_photo_folder(spark, str(tmp_path))):
+            assert rows.rdd.getNumPartitions() == most and rows.count() == most + 8
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_folder_run_names_the_classes_of_test_photos(spark, tmp_path):
     draw = np.random.default_rng(2)
     colours = {"Lime": (90, 200, 60), "Plum": (90, 30, 110), "Lemon": (240, 230, 70)}
